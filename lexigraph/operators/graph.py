@@ -104,16 +104,15 @@ def write_partitioned_graph(recs: DataFrame, path: str, parts: int = 16, by: str
     partition_records(recs, parts, by).write.mode("errorifexists").parquet(path)
 
 
-def dump_lines(recs: DataFrame, rank_vectors: DataFrame) -> DataFrame:
-    """(run_id, id, line): ``{id [r1, r2, ...] [n1, n2, ...]}`` per run and node.
+def dump_lines(recs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(id, line): ``{id [r1, r2, ...] [n1, n2, ...]}`` for every node record.
 
-    ``rank_vectors`` is (run_id, id, ranks ARRAY<DOUBLE>), one entry per source of the
-    run in source order.  Every record of the graph is rendered for every run.
+    ``vectors`` is (id, ranks ARRAY<DOUBLE>) with one entry per (run, source) of the
+    request batch; neighbours are listed whole, in record order.
     """
     fmt_ranks = F.array_join(F.transform("ranks", lambda r: F.format_string("%.5f", r)), ", ")
     fmt_links = F.array_join(F.transform("links", lambda v: v.cast("string")), ", ")
-    return rank_vectors.join(recs, "id").select(
-        "run_id",
+    return recs.join(vectors, "id").select(
         "id",
         F.format_string("{%d [%s] [%s]}", F.col("id"), fmt_ranks, fmt_links).alias("line"),
     )
