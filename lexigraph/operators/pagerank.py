@@ -147,28 +147,41 @@ def step(ranks: DataFrame, sources: DataFrame, graph: PreparedGraph, alpha: floa
 
     ``ranks`` is (run_id, source, id, rank, ...); returns (run_id, source, id, rank,
     missing) with ``missing`` set on the source's own row only.
+
+    The whole iteration is one join and one aggregate.  Every message u->v is emitted
+    twice: as mass for v, and as a share of the vector's total, keyed on the source's
+    own row.  Partial aggregation folds the total shares into one row per vector and
+    map task before the shuffle, so the total costs no second pass over the mass.
+    Each source also sends itself an empty message, so a vector whose mass all left
+    V (a dangling source) still gets its row.
     """
-    mass = gathered_mass(ranks.select("run_id", "source", "id", "rank"), graph)
-    totals = mass.groupBy("run_id", "source").agg(F.sum("m").alias("_total"))
-    own = mass.where(F.col("id") == F.col("source")).select("run_id", "source", F.col("m").alias("_own"))
-    missing = F.greatest(F.lit(0.0), F.lit(1.0) - F.coalesce("_total", F.lit(0.0)))
-    source_rows = (
-        sources.select("run_id", "source")
-        .join(totals, ["run_id", "source"], "left")
-        .join(own, ["run_id", "source"], "left")
-        .select("run_id", "source", F.coalesce("_own", F.lit(0.0)).alias("_own"), missing.alias("missing"))
-        .select(
-            "run_id",
-            "source",
-            F.col("source").alias("id"),
-            ((1 - alpha) * F.col("_own") + alpha + (1 - alpha) * F.col("missing")).alias("rank"),
-            "missing",
-        )
-    )
-    others = mass.where(F.col("id") != F.col("source")).select(
-        "run_id", "source", "id", ((1 - alpha) * F.col("m")).alias("rank"), F.lit(None).cast("double").alias("missing")
+    msgs = (
+        ranks.select("run_id", "source", F.col("id").alias("src"), "rank")
+        .join(graph.links, "src")
+        .select("run_id", "source", "dst", (F.col("rank") * F.col("w")).alias("_x"))
     )
-    return others.where(F.col("rank") > 0).unionByName(source_rows)
+    doubled = msgs.select(
+        "run_id",
+        "source",
+        F.explode(
+            F.array(
+                F.struct(F.col("dst").alias("id"), F.col("_x").alias("m"), F.lit(0.0).alias("t")),
+                F.struct(F.col("source").alias("id"), F.lit(0.0).alias("m"), F.col("_x").alias("t")),
+            )
+        ).alias("_e"),
+    ).select("run_id", "source", "_e.id", "_e.m", "_e.t")
+    seeds = sources.select("run_id", "source", F.col("source").alias("id"), F.lit(0.0).alias("m"), F.lit(0.0).alias("t"))
+    gathered = doubled.unionByName(seeds).groupBy("run_id", "source", "id").agg(F.sum("m").alias("m"), F.sum("t").alias("t"))
+    is_source = F.col("id") == F.col("source")
+    missing = F.greatest(F.lit(0.0), F.lit(1.0) - F.col("t"))
+    rank = F.when(is_source, (1 - alpha) * F.col("m") + alpha + (1 - alpha) * missing).otherwise((1 - alpha) * F.col("m"))
+    return gathered.select(
+        "run_id",
+        "source",
+        "id",
+        rank.alias("rank"),
+        F.when(is_source, missing).alias("missing"),
+    ).where(is_source | (F.col("rank") > 0))
 
 
 def snapshot_path(base: str, iteration: int) -> str:
