@@ -4,11 +4,14 @@
   every file and row group covers a narrow term range; Parquet min/max statistics
   then let an equality or IN filter on ``term`` skip everything else.
 * The term table is a catalog table bucketed and sorted by ``term``; a lookup by
-  term reads only the matching bucket.  Loading drops and recreates the table.
+  term reads only the matching bucket.  Loading drops and recreates the table
+  over a new folder, so no load deletes files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,22 +25,24 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_term_table(df: DataFrame, name: str, path: str, buckets: int = 8) -> None:
-    """Drop the table ``name`` if it exists, then recreate it from ``df`` at ``path``.
+def load_term_table(df: DataFrame, name: str, path: str, buckets: int = 8) -> str:
+    """Drop the table ``name`` if it exists, then recreate it from ``df`` under ``path``.
 
     The table is bucketed and sorted by ``term`` so that reading one term touches a
-    single bucket.  ``path`` must be a folder owned by the caller's run: loading
-    replaces whatever an earlier load wrote there.
+    single bucket.  Every load writes a new folder below ``path`` and points the
+    table at it, so a load never deletes files; returns that folder.
     """
     spark = df.sparkSession
+    location = f"{path.rstrip('/')}/load-{uuid.uuid4().hex}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .bucketBy(buckets, "term")
         .sortBy("term")
-        .option("path", path)
+        .option("path", location)
         .saveAsTable(name)
     )
+    return location
 
 
 def read_term_table(spark: SparkSession, name: str) -> DataFrame:
