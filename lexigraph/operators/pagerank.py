@@ -94,7 +94,8 @@ def accepted_sources(runs: DataFrame, verts: DataFrame) -> DataFrame:
 class PreparedGraph:
     """Links ready for iteration.
 
-    ``links``: (src, dst, w) for links into V, w = 1/outdeg(src), partitioned on src.
+    ``links``: (src, dst, w, t) for links into V, w = 1/outdeg(src), partitioned on
+    src; t is, on one link per src, the sum of w over src's links into V (else 0).
     ``outside``: (src, dst) for links whose target has no record.
     ``verts``: (id, out_degree).
     """
@@ -117,7 +118,16 @@ def prepare_graph(recs: DataFrame, verts: DataFrame) -> PreparedGraph:
     ids = verts.select(F.col("id").alias("dst"))
     inside = weighted.join(ids, "dst", "left_semi")
     outside = weighted.join(ids, "dst", "left_anti").select("src", "dst")
-    links = inside.select("src", "dst", "w").repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    # t: the share of src's out-links that land in V, carried by one link per src
+    # (the window runs inside the partitions made by the repartition, no new shuffle).
+    first = F.row_number().over(Window.partitionBy("src").orderBy("dst")) == 1
+    share = F.when(first, F.sum("w").over(Window.partitionBy("src"))).otherwise(F.lit(0.0))
+    links = (
+        inside.select("src", "dst", "w")
+        .repartition("src")
+        .select("src", "dst", "w", share.alias("t"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     return PreparedGraph(links=links, outside=outside, verts=verts)
 
 
@@ -148,27 +158,25 @@ def step(ranks: DataFrame, sources: DataFrame, graph: PreparedGraph, alpha: floa
     ``ranks`` is (run_id, source, id, rank, ...); returns (run_id, source, id, rank,
     missing) with ``missing`` set on the source's own row only.
 
-    The whole iteration is one join and one aggregate.  Every message u->v is emitted
-    twice: as mass for v, and as a share of the vector's total, keyed on the source's
-    own row.  Partial aggregation folds the total shares into one row per vector and
-    map task before the shuffle, so the total costs no second pass over the mass.
-    Each source also sends itself an empty message, so a vector whose mass all left
-    V (a dangling source) still gets its row.
+    The whole iteration is one join and one aggregate.  A message u->v carries mass
+    for v; the one link per u that holds u's inside share ``t`` also sends r(u) * t,
+    the mass u puts into V, to the vector's own row as its total.  Partial
+    aggregation folds those totals into one row per vector and map task before the
+    shuffle, so the total costs no second pass over the mass.  Each source also
+    sends itself an empty message, so a vector whose mass all left V (a dangling
+    source) still gets its row.
     """
     msgs = (
         ranks.select("run_id", "source", F.col("id").alias("src"), "rank")
         .join(graph.links, "src")
-        .select("run_id", "source", "dst", (F.col("rank") * F.col("w")).alias("_x"))
+        .select("run_id", "source", "dst", (F.col("rank") * F.col("w")).alias("_x"), (F.col("rank") * F.col("t")).alias("_t"))
     )
+    mass_row = F.struct(F.col("dst").alias("id"), F.col("_x").alias("m"), F.lit(0.0).alias("t"))
+    total_row = F.struct(F.col("source").alias("id"), F.lit(0.0).alias("m"), F.col("_t").alias("t"))
     doubled = msgs.select(
         "run_id",
         "source",
-        F.explode(
-            F.array(
-                F.struct(F.col("dst").alias("id"), F.col("_x").alias("m"), F.lit(0.0).alias("t")),
-                F.struct(F.col("source").alias("id"), F.lit(0.0).alias("m"), F.col("_x").alias("t")),
-            )
-        ).alias("_e"),
+        F.explode(F.when(F.col("_t") != 0, F.array(mass_row, total_row)).otherwise(F.array(mass_row))).alias("_e"),
     ).select("run_id", "source", "_e.id", "_e.m", "_e.t")
     seeds = sources.select("run_id", "source", F.col("source").alias("id"), F.lit(0.0).alias("m"), F.lit(0.0).alias("t"))
     gathered = doubled.unionByName(seeds).groupBy("run_id", "source", "id").agg(F.sum("m").alias("m"), F.sum("t").alias("t"))
