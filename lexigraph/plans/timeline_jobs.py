@@ -105,22 +105,23 @@ def _save_series(spark: SparkSession, counts: DataFrame, label: str) -> DataFram
 
 def hourly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets per hour, 23 January to 8 February; saved as ``(M/DD HH,n)`` lines."""
-    return _save_series(spark, timeline.hourly_counts(timeline.parse_tweets(_log(spark, data_dir))), "hourly_counts")
+    tweets = timeline.parse_tweets(_log(spark, data_dir), dedupe=False)
+    return _save_series(spark, timeline.hourly_counts(tweets), "hourly_counts")
 
 
 def hourly_keyword_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets per hour mentioning egypt or cairo; saved as ``(M/DD HH,n)`` lines."""
-    tweets = timeline.parse_tweets(_log(spark, data_dir))
+    tweets = timeline.parse_tweets(_log(spark, data_dir), dedupe=False)
     return _save_series(spark, timeline.hourly_keyword_counts(tweets), "hourly_keyword_counts")
 
 
 def hourly_keyword_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each hour's tweets that mention a keyword."""
     run = new_run_dir(spark, "hourly_keyword_share")
-    tweets = materialize(timeline.parse_tweets(_log(spark, data_dir)), f"{run}/tweets")
+    tweets = materialize(timeline.parse_tweets(_log(spark, data_dir), dedupe=False), f"{run}/tweets")
     return timeline.hourly_share(timeline.hourly_counts(tweets), timeline.hourly_keyword_counts(tweets))
 
 
 def hourly_top_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most used tokens of each hour."""
-    return timeline.hourly_top_terms(timeline.parse_tweets(_log(spark, data_dir)), 5)
+    return timeline.hourly_top_terms(timeline.parse_tweets(_log(spark, data_dir), dedupe=False), 5)
