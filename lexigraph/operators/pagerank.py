@@ -90,45 +90,80 @@ def accepted_sources(runs: DataFrame, verts: DataFrame) -> DataFrame:
 # graph preparation
 
 
+# A node's links are cut into chunks of at least this many links ...
+MIN_CHUNK_LINKS = 100_000
+# ... and of at least (all links / MAX_SPLIT_NODES), so that at most MAX_SPLIT_NODES
+# nodes are ever split and the table of split nodes has a fixed bound.
+MAX_SPLIT_NODES = 100_000
+
+
 @dataclass
 class PreparedGraph:
     """Links ready for iteration.
 
-    ``links``: (src, dst, w, t) for links into V, w = 1/outdeg(src), partitioned on
-    src; t is, on one link per src, the sum of w over src's links into V (else 0).
+    ``links``: (src, salt, dst, w, t) for links into V, w = 1/outdeg(src),
+    hash-partitioned on (src, salt); t is, on one link per src, the sum of w over
+    src's links into V (else 0).  ``salt`` is 0 except on nodes with more than one
+    chunk of links, whose links are spread round-robin over their chunks.
+    ``split``: (src, salts ARRAY<INT>) for those nodes only; a rank on such a node is
+    copied once per chunk, so no task receives all links of a hot node.
     ``outside``: (src, dst) for links whose target has no record.
     ``verts``: (id, out_degree).
     """
 
     links: DataFrame
+    split: DataFrame
     outside: DataFrame
     verts: DataFrame
+    n_split: int = 0
 
     def release(self) -> None:
         self.links.unpersist()
 
 
 def prepare_graph(recs: DataFrame, verts: DataFrame) -> PreparedGraph:
-    """Weight every link by 1/outdeg(src), split links by whether the target has a record."""
+    """Weight every link by 1/outdeg(src), split links by whether the target has a record.
+
+    Every step here is skew-safe: the per-node share is a partially aggregated
+    group-by, and the designated link of each node is found by an equi-join on the
+    unique (src, pos) key, never by sorting one node's links in one task.
+    """
     weighted = recs.where(F.size("links") > 0).select(
         F.col("id").alias("src"),
-        F.explode("links").alias("dst"),
+        F.posexplode("links").alias("pos", "dst"),
         (F.lit(1.0) / F.size("links")).alias("w"),
+        F.size("links").alias("deg"),
     )
     ids = verts.select(F.col("id").alias("dst"))
     inside = weighted.join(ids, "dst", "left_semi")
     outside = weighted.join(ids, "dst", "left_anti").select("src", "dst")
-    # t: the share of src's out-links that land in V, carried by one link per src
-    # (the window runs inside the partitions made by the repartition, no new shuffle).
-    first = F.row_number().over(Window.partitionBy("src").orderBy("dst")) == 1
-    share = F.when(first, F.sum("w").over(Window.partitionBy("src"))).otherwise(F.lit(0.0))
+    # One-row result: the number of links, which sets the chunk size.
+    n_links = verts.agg(F.sum("out_degree")).first()[0] or 0
+    chunk = max(MIN_CHUNK_LINKS, -(-n_links // MAX_SPLIT_NODES))
+    chunks = F.ceil(F.col("deg") / F.lit(chunk)).cast("int")
+    # t: the share of src's out-links that land in V, carried by its first inside link.
+    share = inside.groupBy("src").agg(F.min("pos").alias("pos"), F.sum("w").alias("t"))
     links = (
-        inside.select("src", "dst", "w")
-        .repartition("src")
-        .select("src", "dst", "w", share.alias("t"))
+        inside.join(share, ["src", "pos"], "left")
+        .select(
+            "src",
+            F.when(chunks > 1, F.pmod(F.col("pos"), chunks)).otherwise(F.lit(0)).alias("salt"),
+            "dst",
+            "w",
+            F.coalesce("t", F.lit(0.0)).alias("t"),
+        )
+        .repartition("src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return PreparedGraph(links=links, outside=outside, verts=verts)
+    split = (
+        recs.where(F.size("links") > chunk)
+        .select(
+            F.col("id").alias("src"),
+            F.sequence(F.lit(0), F.ceil(F.size("links") / F.lit(chunk)).cast("int") - 1).alias("salts"),
+        )
+        .checkpoint()
+    )
+    return PreparedGraph(links=links, split=split, outside=outside, verts=verts, n_split=split.count())
 
 
 # ---------------------------------------------------------------------------
@@ -148,10 +183,22 @@ def initial_ranks(sources: DataFrame) -> DataFrame:
 
 def gathered_mass(ranks: DataFrame, graph: PreparedGraph) -> DataFrame:
     """(run_id, source, id, m): mass reaching each node of V from the given state."""
-    msgs = ranks.select("run_id", "source", F.col("id").alias("src"), "rank").join(graph.links, "src")
+    msgs = fan_out(ranks.select("run_id", "source", F.col("id").alias("src"), "rank"), graph).join(graph.links, ["src", "salt"])
     return msgs.groupBy("run_id", "source", F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("m"))
 
 
+def fan_out(state: DataFrame, graph: PreparedGraph) -> DataFrame:
+    """``state`` keyed by ``src`` with a ``salt`` column: one row per chunk of src's links.
+
+    The split-node table holds at most ``MAX_SPLIT_NODES`` rows by construction, so
+    it is broadcast; every other node gets salt 0 without a shuffle.
+    """
+    if graph.n_split == 0:
+        return state.withColumn("salt", F.lit(0))
+    salts = F.coalesce(F.col("salts"), F.array(F.lit(0)))
+    return state.join(F.broadcast(graph.split), "src", "left").select(*state.columns, F.explode(salts).alias("salt"))
+
+
 def step(ranks: DataFrame, sources: DataFrame, graph: PreparedGraph, alpha: float = ALPHA) -> DataFrame:
     """One iteration for every (run, source) in ``sources``.
 
@@ -167,8 +214,8 @@ def step(ranks: DataFrame, sources: DataFrame, graph: PreparedGraph, alpha: floa
     source) still gets its row.
     """
     msgs = (
-        ranks.select("run_id", "source", F.col("id").alias("src"), "rank")
-        .join(graph.links, "src")
+        fan_out(ranks.select("run_id", "source", F.col("id").alias("src"), "rank"), graph)
+        .join(graph.links, ["src", "salt"])
         .select("run_id", "source", "dst", (F.col("rank") * F.col("w")).alias("_x"), (F.col("rank") * F.col("t")).alias("_t"))
     )
     mass_row = F.struct(F.col("dst").alias("id"), F.col("_x").alias("m"), F.lit(0.0).alias("t"))
@@ -404,9 +451,8 @@ def log_mass(ranks: DataFrame, graph: PreparedGraph) -> DataFrame:
     contributes exp(0) = 1 and the sum never underflows to zero.
     """
     msgs = (
-        ranks.where(F.col("rank") > 0)
-        .select("run_id", "source", F.col("id").alias("src"), "rank")
-        .join(graph.links, "src")
+        fan_out(ranks.where(F.col("rank") > 0).select("run_id", "source", F.col("id").alias("src"), "rank"), graph)
+        .join(graph.links, ["src", "salt"])
         .select("run_id", "source", F.col("dst").alias("id"), (F.log(F.col("rank")) + F.log(F.col("w"))).alias("x"))
     )
     keys = ["run_id", "source", "id"]

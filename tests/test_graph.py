@@ -121,3 +121,22 @@ def test_log_mass_matches_direct_sum(spark):
     assert logs.keys() == direct.keys()
     for k, v in direct.items():
         assert logs[k] == pytest.approx(math.log(v), abs=1e-12)
+
+
+def test_split_hot_nodes_give_the_same_ranks(spark, monkeypatch):
+    # Node 1 links to 40 nodes; with chunks of 7 links its links are spread over 6 salts.
+    lines = ["1 " + " ".join(str(i) for i in range(2, 42)) + " 99"] + [f"{i} 1 {i + 1}" for i in range(2, 42)]
+    src = sources(spark, [(1, 1), (1, 5)])
+    recs, verts, plain = prepared(spark, lines)
+    monkeypatch.setattr(pagerank, "MIN_CHUNK_LINKS", 7)
+    split = pagerank.prepare_graph(recs, verts)
+    assert split.split.count() == 1
+    assert split.links.select("salt").distinct().count() == 6
+    a = pagerank.initial_ranks(src)
+    b = pagerank.initial_ranks(src)
+    for _ in range(3):
+        a = pagerank.step(a, src, plain)
+        b = pagerank.step(b, src, split)
+    for s in (1, 5):
+        assert ranks_of(b, 1, s) == pytest.approx(ranks_of(a, 1, s), abs=1e-15)
+        assert sum(ranks_of(b, 1, s).values()) == pytest.approx(1.0, abs=1e-12)
