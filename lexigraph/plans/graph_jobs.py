@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import graph, pagerank
-from lexigraph.plans.common import materialize, output_parts
+from lexigraph.plans.common import materialize
 from lexigraph.session import new_run_dir
 from lexigraph.sources import text_files
 from lexigraph.sources.tables import adjacency_lines, ppr_runs
@@ -325,9 +325,6 @@ def graph_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s.graph.release()
     keys = sorted((r["run_id"], r["source"]) for r in s.sources.select("run_id", "source").collect())
     final = pagerank.final_ranks(spark, s.base, s.ends())
-    dump = graph.dump_lines(s.recs, pagerank.rank_vectors(final, s.verts, keys))
-    out = f"{s.run_dir}/dump"
-    dump.select(F.concat_ws("\t", F.col("id").cast("string"), "line").alias("value")).repartition(
-        output_parts(spark)
-    ).write.text(out)
+    dump = materialize(graph.dump_lines(s.recs, pagerank.rank_vectors(final, s.verts, keys)), f"{s.run_dir}/dump_table")
+    dump.select(F.concat_ws("\t", F.col("id").cast("string"), "line").alias("value")).write.text(f"{s.run_dir}/dump")
     return dump
