@@ -51,7 +51,7 @@ def tweet_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
 
 def hourly_stream_counts(log: DataFrame, keywords: list[str] | None = None) -> DataFrame:
     """Streaming (hour_label, month, day, hour, n) for the stream ``log``."""
-    fields = F.split(F.regexp_replace("raw", r"\t+\z", ""), "\t", -1)
+    fields = F.split(F.rtrim("raw", F.lit("\t")), "\t", -1)
     rec = log.select("seq", fields.alias("f")).where(F.size("f") == 4)
     rec = rec.select("seq", F.get(F.col("f"), 2).alias("time"), F.get(F.col("f"), 3).alias("text")).where(
         time_ok(F.col("time"))
