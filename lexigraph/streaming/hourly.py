@@ -9,12 +9,15 @@ arrival order.  Records are parsed as in the batch job (four fields, a valid tim
 * the watermark trails the largest event hour seen by ``LATENESS``: a record up
   to that far behind still counts, and state older than that is dropped;
 * a seq delivered again is dropped by streaming de-duplication on (seq, hour);
-* counts are kept per hour in the state store and, in update mode, every
-  micro-batch hands the hours it changed to ``foreachBatch``, which writes them
-  under ``store/batch_id=N``.  Rewriting a replayed batch id gives the same
-  files, so a restart from the checkpoint loses and double-counts nothing.
-
-The current series is, per hour, the count from the latest batch that changed it.
+* counts are kept per hour in the state store.  In append mode an hour is emitted
+  once, when the watermark passes it and no record can join it any more: every
+  micro-batch hands the hours it closed to ``foreachBatch``, which writes them
+  under ``store/batch_id=N``.  Rewriting a replayed batch id gives the same files,
+  so a restart from the checkpoint loses and double-counts nothing.
+
+The current series is the closed hours of the store together with the hours still
+open, whose running counts are read from the query's state with Spark's state
+store data source.  An hour is in exactly one of the two.
 """
 
 from __future__ import annotations
@@ -40,6 +43,10 @@ TWEET_LOG_SCHEMA = T.StructType(
 )
 
 
+# Rows the stream writes to its store: one per closed hour, tagged with the batch.
+STORE_SCHEMA = "hour_label string, month int, day int, hour int, n bigint, batch_id bigint"
+
+
 def tweet_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream the tweet-log files under ``path`` (a folder or glob), oldest first."""
     return (
@@ -104,7 +111,7 @@ def run_hourly_stream(
     """
     counts = hourly_stream_counts(tweet_stream(spark, source), keywords)
     query = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode("append")
         .foreachBatch(_store_writer(store))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -114,11 +121,28 @@ def run_hourly_stream(
     return query
 
 
-def read_hourly_store(spark: SparkSession, store: str) -> DataFrame:
-    """(hour_label, n, month, day, hour): each hour's count from the latest batch that changed it."""
-    df = spark.read.parquet(store)
-    latest = df.groupBy("hour_label", "month", "day", "hour").agg(F.max_by("n", "batch_id").alias("n"))
-    return latest.select("hour_label", F.col("n").cast("bigint").alias("n"), "month", "day", "hour")
+def _open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(hour_label, n, month, day, hour) held in the aggregation state of the last batch."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ops = [r["operatorId"] for r in meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").collect()]
+    if not ops:
+        return spark.createDataFrame([], "hour_label string, n bigint, month int, day int, hour int")
+    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+    # The aggregation keeps one buffer field, the running count.
+    count_field = state.schema["value"].dataType.fields[0].name
+    return state.select(
+        hour_label(F.col("key.month"), F.col("key.day"), F.col("key.hour")).alias("hour_label"),
+        F.col("value").getField(count_field).cast("bigint").alias("n"),
+        F.col("key.month").alias("month"),
+        F.col("key.day").alias("day"),
+        F.col("key.hour").alias("hour"),
+    )
+
+
+def read_hourly_store(spark: SparkSession, store: str, checkpoint: str) -> DataFrame:
+    """(hour_label, n, month, day, hour): closed hours from the store, open ones from the state."""
+    closed = spark.read.schema(STORE_SCHEMA).parquet(store).select("hour_label", F.col("n").cast("bigint").alias("n"), "month", "day", "hour")
+    return closed.unionByName(_open_hours(spark, checkpoint))
 
 
 def keyword_stream_counts(log: DataFrame) -> DataFrame:
