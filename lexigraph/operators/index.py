@@ -43,6 +43,26 @@ def inverted_index(post: DataFrame) -> DataFrame:
     )
 
 
+# Doc-id block width of blocked posting lists: 2^20 ids (1 MiB of text when ids are
+# byte offsets), so one block row holds at most about half a million postings.
+INDEX_BLOCK_BITS = 20
+
+
+def blocked_index(post: DataFrame, block_bits: int = INDEX_BLOCK_BITS) -> DataFrame:
+    """(term, block, df, postings): posting lists cut into doc-id blocks.
+
+    ``block`` is ``doc_id >> block_bits``; ``df`` counts the term's lines in the block
+    and ``postings`` lists them in ascending doc_id.  A term found in most lines of a
+    huge collection becomes many bounded rows instead of one unbounded one, and
+    concatenating a term's blocks in block order gives its whole posting list.
+    """
+    keyed = post.withColumn("block", F.shiftright("doc_id", block_bits))
+    return keyed.groupBy("term", "block").agg(
+        F.count(F.lit(1)).alias("df"),
+        F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"),
+    )
+
+
 def term_rows(post: DataFrame) -> DataFrame:
     """(term, p MAP<doc_id, tf>): one doc->tf map per term, the wide-row layout."""
     return post.groupBy("term").agg(

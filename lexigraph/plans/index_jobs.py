@@ -31,6 +31,12 @@ SELECT term, count(*)::BIGINT AS df,
 FROM ({POSTINGS_SQL}) GROUP BY term
 """
 
+INDEX_BLOCKS_SQL = rf"""
+SELECT term, (doc_id >> {index.INDEX_BLOCK_BITS})::BIGINT AS block, count(*)::BIGINT AS df,
+       list(struct_pack(doc_id := doc_id, tf := tf) ORDER BY doc_id) AS postings
+FROM ({POSTINGS_SQL}) GROUP BY term, block
+"""
+
 INDEX_WIDE_ROWS_SQL = rf"""
 SELECT term, map_from_entries(list(struct_pack(k := doc_id, v := tf) ORDER BY doc_id)) AS p
 FROM ({POSTINGS_SQL}) GROUP BY term
@@ -83,6 +89,14 @@ def inverted_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_store.read_index(spark, out)
 
 
+def index_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting lists cut into doc-id blocks; saved sorted by term and block, returned from the save."""
+    out = new_run_dir(spark, "index_blocks") + "/index"
+    blocks = index.blocked_index(flat_postings(spark, data_dir))
+    blocks.repartitionByRange(output_parts(spark), "term", "block").sortWithinPartitions("term", "block").write.parquet(out)
+    return index_store.read_index(spark, out)
+
+
 def term_table_name() -> str:
     """A table name unique to one load, so concurrent runs never replace each other's table."""
     return f"term_rows_{uuid.uuid4().hex[:12]}"

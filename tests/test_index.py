@@ -74,3 +74,17 @@ def test_term_table_reload_replaces_rows(spark, corpus, tmp_path):
     back = index_store.read_term_table(spark, "term_rows_test")
     assert back.count() == rows.count()
     spark.sql("DROP TABLE term_rows_test")
+
+
+def test_blocked_index_concatenates_to_the_posting_lists(spark):
+    # Ids on both sides of block boundaries, with small blocks of 16 ids.
+    rows = [("t", i, 1 + i % 3) for i in [1, 15, 16, 17, 40, 1000]] + [("u", 3, 1)]
+    post = spark.createDataFrame(rows, "term string, doc_id bigint, tf bigint")
+    blocks = index.blocked_index(post, block_bits=4).collect()
+    by_term = {}
+    for r in sorted(blocks, key=lambda r: (r.term, r.block)):
+        assert r.df == len(r.postings) and r.block == r.postings[0].doc_id >> 4
+        by_term.setdefault(r.term, []).extend((p.doc_id, p.tf) for p in r.postings)
+    whole = {r.term: [(p.doc_id, p.tf) for p in r.postings] for r in index.inverted_index(post).collect()}
+    assert by_term == whole
+    assert len([r for r in blocks if r.term == "t"]) == 4
