@@ -345,10 +345,15 @@ def top_ranked(ranks: DataFrame, sources: DataFrame, verts: DataFrame) -> DataFr
     """
     k = sources.select("run_id", "source", "top_k").distinct()
     w = Window.partitionBy("run_id", "source").orderBy(rank_key().desc(), F.col("id").desc())
+    # The largest k of the request batch (one row): a literal bound lets Spark keep only
+    # that many rows per vector in each task before the shuffle, so a vector spread
+    # over millions of nodes is never sorted whole in one task.
+    k_max = int(k.agg(F.max("top_k")).first()[0] or 0)
     positive = (
         ranks.where(rank_key() > 0)
         .join(k, ["run_id", "source"])
         .withColumn("position", F.row_number().over(w))
+        .where(F.col("position") <= F.lit(k_max))
         .where(F.col("position") <= F.col("top_k"))
     )
     counts = positive.groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("_p"))
@@ -369,6 +374,7 @@ def top_ranked(ranks: DataFrame, sources: DataFrame, verts: DataFrame) -> DataFr
     cands = positive.select("run_id", "source", "id", "rank").unionByName(zeros).join(k, ["run_id", "source"])
     return (
         cands.withColumn("position", F.row_number().over(w))
+        .where(F.col("position") <= F.lit(k_max))
         .where(F.col("position") <= F.col("top_k"))
         .select("run_id", "source", F.col("position").cast("int").alias("position"), "id", F.bround("rank", 5).alias("rank"))
     )

@@ -66,3 +66,20 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     df = counting.word_count(text_lines(spark, small_dir))
     plan = executed(df)
     assert "ReadSchema: struct<text:string>" in plan
+
+
+def test_pagerank_top_k_limits_each_vector_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from lexigraph.operators import graph, pagerank
+
+    lines = spark.createDataFrame([(0, "1 2 3"), (1, "2 3"), (2, "3 1"), (3, "4")], "line_id bigint, line string")
+    recs = graph.records(lines)
+    verts = graph.vertices(recs)
+    srcs = spark.createDataFrame([(1, 1, 2)], "run_id bigint, source bigint, top_k int")
+    ranks = spark.createDataFrame([(1, 1, i, 1.0 / i) for i in range(1, 4)], "run_id bigint, source bigint, id bigint, rank double")
+    top = pagerank.top_ranked(ranks, srcs, verts)
+    assert [r.id for r in top.orderBy("position").collect()] == [1, 2]
+    top.collect()
+    assert "WindowGroupLimit" in executed(top)
+    assert top.where(F.col("position") > 2).count() == 0
