@@ -47,13 +47,16 @@ TWEET_LOG_SCHEMA = T.StructType(
 STORE_SCHEMA = "hour_label string, month int, day int, hour int, n bigint, batch_id bigint"
 
 
-def tweet_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the tweet-log files under ``path`` (a folder or glob), oldest first."""
-    return (
-        spark.readStream.schema(TWEET_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-    )
+def tweet_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the tweet-log files under ``path`` (a folder or glob), oldest first.
+
+    ``files_per_trigger`` caps the files of one micro-batch; without it a trigger takes
+    the whole backlog, so the order of files written together does not matter.
+    """
+    reader = spark.readStream.schema(TWEET_LOG_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def hourly_stream_counts(log: DataFrame, keywords: list[str] | None = None) -> DataFrame:
@@ -103,13 +106,14 @@ def run_hourly_stream(
     checkpoint: str,
     store: str,
     keywords: list[str] | None = None,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Process every file now under ``source`` and stop; progress is kept in ``checkpoint``.
 
     Calling it again with the same ``checkpoint`` and ``store`` resumes where the last
     run stopped.
     """
-    counts = hourly_stream_counts(tweet_stream(spark, source), keywords)
+    counts = hourly_stream_counts(tweet_stream(spark, source, files_per_trigger), keywords)
     query = (
         counts.writeStream.outputMode("append")
         .foreachBatch(_store_writer(store))
