@@ -30,21 +30,27 @@ def parse_records(lines: DataFrame) -> DataFrame:
     return parsed.select("line_id", "line", "ids", F.forall("ids", lambda v: v.isNotNull()).alias("valid"))
 
 
+def accepted(parsed: DataFrame) -> DataFrame:
+    """(id, links ARRAY<BIGINT>) from :func:`parse_records` output: the valid records."""
+    return parsed.where("valid").select(
+        F.element_at("ids", 1).alias("id"),
+        F.slice("ids", 2, F.greatest(F.size("ids") - 1, F.lit(0))).alias("links"),
+    )
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """(line_id, line) from :func:`parse_records` output: lines with a non-id token."""
+    return parsed.where(~F.col("valid")).select("line_id", "line")
+
+
 def records(lines: DataFrame) -> DataFrame:
     """(id, links ARRAY<BIGINT>): the valid node records, links in line order."""
-    return (
-        parse_records(lines)
-        .where("valid")
-        .select(
-            F.element_at("ids", 1).alias("id"),
-            F.slice("ids", 2, F.greatest(F.size("ids") - 1, F.lit(0))).alias("links"),
-        )
-    )
+    return accepted(parse_records(lines))
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """(line_id, line): non-blank lines with a token that is not a decimal node id."""
-    return parse_records(lines).where(~F.col("valid")).select("line_id", "line")
+    return rejected(parse_records(lines))
 
 
 def vertices(recs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,9 +171,11 @@ LOG_MASS_SUM_SQL = _ppr_ctes(ORACLE_ITERATIONS) + "\nUNION ALL\n".join(
 
 def saved_records(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     """Parse the adjacency lines, quarantine rejects, save the node records; fail on duplicates."""
-    lines = adjacency_lines(spark, data_dir)
-    graph.rejects(lines).write.parquet(f"{run_dir}/rejects")
-    recs = materialize(graph.records(lines), f"{run_dir}/records")
+    # Parse once for both outputs; a lost cached block is re-parsed from the input.
+    parsed = graph.parse_records(adjacency_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    graph.rejected(parsed).write.parquet(f"{run_dir}/rejects")
+    recs = materialize(graph.accepted(parsed), f"{run_dir}/records")
+    parsed.unpersist()
     graph.assert_unique_nodes(graph.vertices(recs))
     return recs
 

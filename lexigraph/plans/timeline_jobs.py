@@ -6,6 +6,7 @@ hour as numbers, and return the counted table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lexigraph.operators import timeline
@@ -86,9 +87,12 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweets_from_tsv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted records split into four fields, with time_ok; rejects are quarantined."""
     run = new_run_dir(spark, "tweets_from_tsv")
-    log = _log(spark, data_dir)
-    timeline.tweet_rejects(log).write.parquet(f"{run}/rejects")
-    return materialize(timeline.parse_tweets(log), f"{run}/tweets")
+    # Split (and de-duplicate) once for both outputs; a lost cached block is recomputed.
+    rec = timeline.split_records(_log(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    timeline.rejected_records(rec).write.parquet(f"{run}/rejects")
+    tweets = materialize(timeline.accepted_records(rec), f"{run}/tweets")
+    rec.unpersist()
+    return tweets
 
 
 def tweet_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
