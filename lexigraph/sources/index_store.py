@@ -35,8 +35,11 @@ def load_term_table(df: DataFrame, name: str, path: str, buckets: int = 8) -> st
     spark = df.sparkSession
     location = f"{path.rstrip('/')}/load-{uuid.uuid4().hex}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    # Hash-partitioning on the bucket key first gives one file per bucket, not one per
+    # bucket and task.
     (
-        df.write.mode("errorifexists")
+        df.repartition(buckets, "term")
+        .write.mode("errorifexists")
         .bucketBy(buckets, "term")
         .sortBy("term")
         .option("path", location)
