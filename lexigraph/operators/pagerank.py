@@ -27,9 +27,11 @@ Physical plan of an iteration:
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -243,12 +245,34 @@ def snapshot_path(base: str, iteration: int) -> str:
     return f"{base}/iteration={iteration:04d}"
 
 
-def save_ranks(state: DataFrame, base: str, iteration: int) -> None:
-    """Write the state of iteration ``iteration``, one folder per run; rewrites only those runs."""
+class SnapshotExistsError(RuntimeError):
+    """Raised when an iteration of a run would be written a second time."""
+
+
+def saved_runs(spark: SparkSession, base: str, iteration: int) -> set[int]:
+    """Run ids that already have a snapshot of ``iteration`` (from the file listing only)."""
+    try:
+        files = spark.read.parquet(snapshot_path(base, iteration)).inputFiles()
+    except AnalysisException:
+        return set()
+    found = (re.search(r"/run_id=(-?[0-9]+)/", f) for f in files)
+    return {int(m.group(1)) for m in found if m}
+
+
+def save_ranks(state: DataFrame, base: str, iteration: int, run_ids: list[int] | None = None) -> None:
+    """Add the state of iteration ``iteration``, one folder per run.
+
+    A snapshot is never replaced: if any of ``run_ids`` already has this iteration,
+    :class:`SnapshotExistsError` is raised, so a resumed run repeats no iteration and
+    no saved file is ever deleted.  The write commits as a whole or not at all.
+    """
+    if run_ids:
+        clash = saved_runs(state.sparkSession, base, iteration) & set(run_ids)
+        if clash:
+            raise SnapshotExistsError(f"iteration {iteration} is already saved for runs {sorted(clash)}")
     (
         state.select("run_id", "source", "id", "rank", "missing")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("run_id")
         .parquet(snapshot_path(base, iteration))
     )
@@ -294,19 +318,20 @@ def personalized_pagerank(
     sources = sources.select("run_id", "source", "last")
     if start is None:
         bounds = sources.select("run_id", "last").distinct().withColumn("first", F.lit(0))
-        save_ranks(initial_ranks(sources), base, 0)
     else:
         bounds = sources.select("run_id", "last").distinct().join(start.select("run_id", "first"), "run_id")
     plan = [(r["run_id"], r["first"], r["last"]) for r in bounds.collect()]
     if not plan:
         return
+    if start is None:
+        save_ranks(initial_ranks(sources), base, 0, sorted(run for run, _, _ in plan))
     for i in range(min(p[1] for p in plan) + 1, max(p[2] for p in plan) + 1):
         active = sorted(run for run, first, last in plan if first < i <= last)
         if not active:
             continue
         prev = load_ranks(spark, base, i - 1, active)
         these = sources.where(F.col("run_id").isin(active)).select("run_id", "source")
-        save_ranks(step(prev, these, graph, alpha), base, i)
+        save_ranks(step(prev, these, graph, alpha), base, i, active)
 
 
 def final_ranks(spark: SparkSession, base: str, ends: list[tuple[int, int]]) -> DataFrame:

@@ -140,3 +140,15 @@ def test_split_hot_nodes_give_the_same_ranks(spark, monkeypatch):
     for s in (1, 5):
         assert ranks_of(b, 1, s) == pytest.approx(ranks_of(a, 1, s), abs=1e-15)
         assert sum(ranks_of(b, 1, s).values()) == pytest.approx(1.0, abs=1e-12)
+
+
+def test_a_saved_iteration_is_never_replaced(spark, tmp_path):
+    _, _, g = prepared(spark)
+    batch = spark.createDataFrame([(1, 1, 2)], "run_id bigint, source bigint, last int")
+    base = str(tmp_path / "ranks")
+    pagerank.personalized_pagerank(batch, g, base)
+    start = spark.createDataFrame([(1, 1)], "run_id bigint, first int")
+    with pytest.raises(pagerank.SnapshotExistsError):
+        pagerank.personalized_pagerank(batch, g, base, start=start)
+    assert pagerank.saved_runs(spark, base, 2) == {1}
+    assert sum(ranks_of(pagerank.final_ranks(spark, base, [(1, 2)]), 1, 1).values()) == pytest.approx(1.0)
