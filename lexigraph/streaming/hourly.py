@@ -12,8 +12,9 @@ arrival order.  Records are parsed as in the batch job (four fields, a valid tim
 * counts are kept per hour in the state store.  In append mode an hour is emitted
   once, when the watermark passes it and no record can join it any more: every
   micro-batch hands the hours it closed to ``foreachBatch``, which writes them
-  under ``store/batch_id=N``.  Rewriting a replayed batch id gives the same files,
-  so a restart from the checkpoint loses and double-counts nothing.
+  under ``store/batch_id=N``.  A replayed batch id that is already stored is
+  skipped, so a restart from the checkpoint loses and double-counts nothing, and
+  nothing stored is ever rewritten.
 
 The current series is the closed hours of the store together with the hours still
 open, whose running counts are read from the query's state with Spark's state
@@ -22,6 +23,7 @@ store data source.  An hour is in exactly one of the two.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,10 +91,17 @@ def hourly_stream_counts(log: DataFrame, keywords: list[str] | None = None) -> D
 
 def _store_writer(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            done = spark.read.schema(STORE_SCHEMA).parquet(f"{store}/batch_id={batch_id}").inputFiles()
+        except AnalysisException:
+            done = []
+        if done:
+            # A replayed batch whose rows an earlier attempt already committed.
+            return
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("batch_id")
             .parquet(store)
         )
