@@ -82,8 +82,13 @@ FROM text_lines
 
 
 def _save_and_reload(spark: SparkSession, counts: DataFrame, label: str) -> DataFrame:
+    """Save counts in a new output folder of this run and read every part back.
+
+    Each run gets its own folder, so an earlier output is superseded without ever
+    being written over or deleted.
+    """
     out = new_run_dir(spark, label) + "/counts"
-    text_files.write_key_values(counts, out, "term", "n", parts=output_parts(spark), mode="overwrite")
+    text_files.write_key_values(counts, out, "term", "n", parts=output_parts(spark))
     return text_files.read_key_values(spark, out)
 
 
