@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.ids import decimal_id
+from lexigraph.session import checkpointed
 
 ALPHA = 0.15
 # Ranks are compared on 12 decimals so that last-bit differences cannot reorder ties.
@@ -157,13 +158,11 @@ def prepare_graph(recs: DataFrame, verts: DataFrame) -> PreparedGraph:
         .repartition("src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    split = (
-        recs.where(F.size("links") > chunk)
-        .select(
+    split = checkpointed(
+        recs.where(F.size("links") > chunk).select(
             F.col("id").alias("src"),
             F.sequence(F.lit(0), F.ceil(F.size("links") / F.lit(chunk)).cast("int") - 1).alias("salts"),
         )
-        .checkpoint()
     )
     return PreparedGraph(links=links, split=split, outside=outside, verts=verts, n_split=split.count())
 

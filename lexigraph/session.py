@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,3 +41,9 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def target_partitions(spark: SparkSession) -> int:
     """Parallelism to aim for when an input arrives in too few partitions."""
     return max(spark.sparkContext.defaultParallelism, 1)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` saved by a reliable checkpoint into the shared folder, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

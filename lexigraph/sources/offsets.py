@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexigraph.session import target_partitions
+from lexigraph.session import checkpointed, target_partitions
 
 _TEXT_INPUT = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
 _LONG = "org.apache.hadoop.io.LongWritable"
@@ -56,10 +56,8 @@ def expected_offsets(corpus: DataFrame, order: str = "doc_id") -> DataFrame:
         F.col(order).alias("_key"),
         (F.octet_length(F.coalesce(F.col("text"), F.lit(""))) + 1).cast("bigint").alias("_bytes"),
     )
-    ranged = (
-        sized.repartitionByRange(target_partitions(spark), "_key")
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
+    ranged = checkpointed(
+        sized.repartitionByRange(target_partitions(spark), "_key").withColumn("_part", F.spark_partition_id())
     )
     totals = ranged.groupBy("_part").agg(F.sum("_bytes").alias("_total"))
     starts = totals.select(
