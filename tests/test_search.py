@@ -79,3 +79,13 @@ def test_lookup_reads_only_named_terms(spark, corpus):
     qs = queries(spark, ["rose red OR"])
     got = {(r.term, r.doc_id) for r in search.lookup(index.postings(corpus), qs).collect()}
     assert got == {("rose", 0), ("rose", 15), ("rose", 44), ("red", 15), ("red", 44)}
+
+
+def test_query_side_is_broadcast_only_within_its_bound(spark):
+    terms = spark.createDataFrame([("a",), ("b",)], "term string")
+
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(search.bounded_broadcast(terms, max_rows=2))
+    assert not hinted(search.bounded_broadcast(terms, max_rows=1))
