@@ -438,7 +438,9 @@ def iteration_stats(history: DataFrame, sources: DataFrame, graph: PreparedGraph
     ``messages`` sums their out-degrees; ``missing_nodes`` counts distinct targets
     without a record linked from an active node.
     """
-    size = graph.verts.agg(F.count(F.lit(1)).alias("nodes"), F.sum("out_degree").cast("bigint").alias("edges"))
+    # Graph size: one aggregate row, used as two constants.
+    size = graph.verts.agg(F.count(F.lit(1)).alias("nodes"), F.sum("out_degree").alias("edges")).first()
+    nodes, edges = int(size["nodes"]), int(size["edges"] or 0)
     runs = sources.select("run_id", "iterations").distinct()
     before = (
         history.where(F.col("rank") > 0)
@@ -460,12 +462,11 @@ def iteration_stats(history: DataFrame, sources: DataFrame, graph: PreparedGraph
     )
     return (
         active.join(lost, ["run_id", "iteration"], "left")
-        .join(F.broadcast(size), how="left")
         .select(
             "run_id",
             F.col("iteration").cast("int").alias("iteration"),
-            "nodes",
-            "edges",
+            F.lit(nodes).cast("bigint").alias("nodes"),
+            F.lit(edges).cast("bigint").alias("edges"),
             "active",
             "messages",
             F.coalesce("missing_nodes", F.lit(0)).cast("bigint").alias("missing_nodes"),

@@ -26,6 +26,7 @@ JOBS = [
     search_jobs.search_batch_job,
     search_jobs.search_wide_rows_job,
     graph_jobs.ppr_top_job,
+    graph_jobs.ppr_iteration_stats_job,
     graph_jobs.graph_missing_nodes_job,
     timeline_jobs.hourly_keyword_counts_job,
     timeline_jobs.hourly_top_terms_job,
@@ -38,6 +39,7 @@ def test_no_python_in_plans(spark, small_dir, job):
     df.collect()
     plan = executed(df)
     assert not any(node in plan for node in PYTHON_NODES), plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, plan
 
 
 def test_top_counts_is_a_bounded_sort(spark, small_dir):
