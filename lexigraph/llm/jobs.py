@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import chat, packing, token_files
+from lexigraph.llm import chat, licenses, packing, secret_scan, simhash, token_files
 from lexigraph.session import new_run_dir
 from lexigraph.sources.tables import read_table
 
@@ -39,3 +39,19 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_examples_job(conversations: DataFrame) -> DataFrame:
     """Format conversations as training examples and summarise what the examples hold."""
     return chat.chat_digests(chat.chat_examples(conversations))
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def license_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License labels and phrase places of every document."""
+    return licenses.license_labels(read_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def secret_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind and the place of each."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return secret_scan.span_digest(secret_scan.secret_spans(docs))
