@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import chat, licenses, packing, secret_scan, simhash, token_files
+from lexigraph.llm import chat, contamination, licenses, packing, secret_scan, simhash, token_files
 from lexigraph.session import new_run_dir
 from lexigraph.sources.tables import read_table
 
@@ -55,3 +55,18 @@ def secret_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind and the place of each."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     return secret_scan.span_digest(secret_scan.secret_spans(docs))
+
+
+def benchmark_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    hits = contamination.benchmark_hits(docs, read_table(spark, data_dir, "benchmark", "item_id", "text"))
+    return hits.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near",
+    )
