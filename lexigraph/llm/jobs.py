@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import chat, contamination, licenses, packing, quality, secret_scan, simhash, token_files
+from lexigraph.llm import chat, contamination, licenses, main_text, packing, quality, secret_scan, simhash, token_files
 from lexigraph.session import new_run_dir
 from lexigraph.sources.tables import read_table
 
@@ -75,3 +75,8 @@ def benchmark_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is kept."""
     return quality.quality_verdicts(read_table(spark, data_dir, "documents", "doc_id", "text", "lang", "source"))
+
+
+def main_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.main_texts(read_table(spark, data_dir, "pages", "page_id", "url", "html"))
