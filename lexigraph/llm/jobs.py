@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import chat, contamination, licenses, main_text, packing, quality, secret_scan, simhash, token_files
+from lexigraph.llm import chat, contamination, licenses, main_text, packing, quality, repeats, secret_scan, simhash, token_files
 from lexigraph.session import new_run_dir
 from lexigraph.sources.tables import read_table
 
@@ -80,3 +80,9 @@ def quality_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.main_texts(read_table(spark, data_dir, "pages", "page_id", "url", "html"))
+
+
+def repeated_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occur more than once."""
+    cut = repeats.without_repeats(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
