@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     """
     hashed = checkpointed(fingerprints(docs, shingle_words))
     marks = checkpointed(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    groups = connected_components(fingerprint_links(marks, max_distance))
+    groups = connected_components(checkpointed(fingerprint_links(marks, max_distance)))
     joined = marks.join(groups, marks["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
