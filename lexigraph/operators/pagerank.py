@@ -194,8 +194,6 @@ def fan_out(state: DataFrame, graph: PreparedGraph) -> DataFrame:
     The split-node table holds at most ``MAX_SPLIT_NODES`` rows by construction, so
     it is broadcast; every other node gets salt 0 without a shuffle.
     """
-    if graph.n_split == 0:
-        return state.withColumn("salt", F.lit(0))
     salts = F.coalesce(F.col("salts"), F.array(F.lit(0)))
     return state.join(F.broadcast(graph.split), "src", "left").select(*state.columns, F.explode(salts).alias("salt"))
 
@@ -380,6 +378,8 @@ def top_ranked(ranks: DataFrame, sources: DataFrame, verts: DataFrame) -> DataFr
         .where(F.col("position") <= F.lit(k_max))
         .where(F.col("position") <= F.col("top_k"))
     )
+    # At most top_k rows per source, which several branches below read.
+    positive = checkpointed(positive)
     counts = positive.groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("_p"))
     need = (
         k.join(counts, ["run_id", "source"], "left")

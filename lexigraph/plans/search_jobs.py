@@ -106,7 +106,7 @@ def stored_postings(spark: SparkSession, data_dir: str, run_dir: str) -> DataFra
     """Build the flat postings, store them sorted by term under ``run_dir``, read every part."""
     out = f"{run_dir}/postings"
     post = index.postings(spread(text_lines(spark, data_dir)))
-    index_store.write_sorted_index(post, out, output_parts(spark))
+    index_store.write_sorted_index(post, out, output_parts(spark), ("term", "doc_id"))
     return index_store.read_index(spark, out)
 
 
@@ -146,8 +146,10 @@ def search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_packed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits computed from the stored packed index."""
     path = saved_packed_index(spark, data_dir, new_run_dir(spark, "search_packed"))
-    post = index.unpack_index(index_store.read_index(spark, path))
-    return search.search(post, bool_queries(spark, data_dir))
+    queries = bool_queries(spark, data_dir)
+    terms = search.bounded_broadcast(search.query_terms(queries).select("term").distinct())
+    wanted = index_store.read_index(spark, path).join(terms, "term", "left_semi")
+    return search.search(index.unpack_index(wanted), queries)
 
 
 def search_wide_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +172,7 @@ def search_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = bool_queries(spark, data_dir)
     hits = search.search(post, queries)
     docs = materialize(search.fetch_documents(hits, text_lines(spark, data_dir)), f"{run}/documents")
-    report = search.hits_report(queries.join(search.validate_queries(queries).where("valid"), "query_id"), docs)
+    report = search.hits_report(queries, docs)
     text_files.write_report(report, f"{run}/report", ["query_id", "kind", "doc_id"])
     return docs
 

@@ -15,9 +15,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_sorted_index(df: DataFrame, path: str, parts: int = 8, key: str = "term", mode: str = "errorifexists") -> None:
-    """Write ``df`` to ``path`` in ``parts`` Parquet files, ordered and partitioned by ``key``."""
-    df.repartitionByRange(parts, key).sortWithinPartitions(key).write.mode(mode).parquet(path)
+def write_sorted_index(df: DataFrame, path: str, parts: int = 8, keys: tuple[str, ...] = ("term",), mode: str = "errorifexists") -> None:
+    """Write ``df`` to ``path`` in ``parts`` Parquet files, ordered and partitioned by ``keys``.
+
+    With more keys than the term, the postings of a frequent term spread over many files.
+    """
+    df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

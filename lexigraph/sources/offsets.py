@@ -26,13 +26,14 @@ OFFSET_SCHEMA = T.StructType(
 def write_single_text(corpus: DataFrame, path: str, order: str = "doc_id", mode: str = "errorifexists") -> None:
     """Write every line's text (NULL as empty) followed by a newline, in ``order``, as one file.
 
-    The sort runs distributed over range partitions; coalescing the sorted partitions
-    into one keeps their order, so only the final write is a single task.
+    One file can only be written by one task, and that task sorts the lines itself, so
+    their order doesn't depend on how shuffled blocks arrive.
     """
     (
-        corpus.orderBy(order)
-        .select(F.coalesce(F.col("text"), F.lit("")).alias("value"))
-        .coalesce(1)
+        corpus.select(order, F.coalesce(F.col("text"), F.lit("")).alias("value"))
+        .repartition(1)
+        .sortWithinPartitions(order)
+        .select("value")
         .write.mode(mode)
         .text(path)
     )

@@ -30,9 +30,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lexigraph.functions.tweet_time import day_number, hour_label, hour_number, month_number, time_ok
-from lexigraph.operators.timeline import KEYWORDS, in_range, mentions
+from lexigraph.operators.timeline import in_range, mentions
 
-LATENESS = "48 hours"
+# Records count up to 48 hours late.  The watermark runs on whole hours, and rows at the
+# watermark are dropped, so it stays one hour further back.
+LATENESS = "49 hours"
 # Year used to place month/day/hour on a time line; the time field's year is ignored.
 REFERENCE_YEAR = 2000
 
@@ -100,7 +102,9 @@ def _store_writer(store: str):
             # A replayed batch whose rows an earlier attempt already committed.
             return
         (
+            # The few hours that a batch closes go to one file, which is there whole or not at all.
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .coalesce(1)
             .write.mode("append")
             .partitionBy("batch_id")
             .parquet(store)
@@ -156,8 +160,3 @@ def read_hourly_store(spark: SparkSession, store: str, checkpoint: str) -> DataF
     """(hour_label, n, month, day, hour): closed hours from the store, open ones from the state."""
     closed = spark.read.schema(STORE_SCHEMA).parquet(store).select("hour_label", F.col("n").cast("bigint").alias("n"), "month", "day", "hour")
     return closed.unionByName(_open_hours(spark, checkpoint))
-
-
-def keyword_stream_counts(log: DataFrame) -> DataFrame:
-    """Streaming hourly counts of tweets mentioning the keywords."""
-    return hourly_stream_counts(log, KEYWORDS)

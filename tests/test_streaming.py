@@ -20,6 +20,19 @@ def records(start_seq, hours):
     return out
 
 
+def test_records_up_to_48_hours_late_count(spark, tmp_path):
+    # Made-up records: after 27 January 10:30, one is 47 h 40 min late and one exactly 48 h.
+    at, schema = dt.datetime(2011, 2, 1), "seq bigint, received_at timestamp, raw string"
+    times = ["27 10:30", "25 10:50", "25 10:30"]
+    landing, checkpoint, store = tmp_path / "in", str(tmp_path / "ck"), str(tmp_path / "store")
+    for seq, time in enumerate(times):
+        row = (seq, at, f"{seq}{T}u{T}Mon Jan {time}:00 +0000 2011{T}x")
+        spark.createDataFrame([row], schema).write.parquet(str(landing / f"c{seq}"))
+        hourly.run_hourly_stream(spark, f"{landing}/*", checkpoint, store)
+    got = {r.hour_label: r.n for r in hourly.read_hourly_store(spark, store, checkpoint).collect()}
+    assert got == {"1/27 10": 1, "1/25 10": 2}
+
+
 def test_stream_equals_batch_across_a_restart(spark, tmp_path):
     schema = "seq bigint, received_at timestamp, raw string"
     first = records(0, [(23, 0, "egypt"), (23, 0, "x"), (24, 5, "y"), (27, 1, "cairo")])
