@@ -214,6 +214,15 @@ def graph_partition_job(spark: SparkSession, data_dir: str, by: str = "hash") ->
     return graph.edges(spark.read.parquet(f"{run}/parts"))
 
 
+def graph_partition_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records into 16 parts of consecutive node ids and read (part, id, neighbours) back."""
+    run = new_run_dir(spark, "graph_partition_range")
+    recs = saved_records(spark, data_dir, run)
+    laid = graph.partition_records(recs, GRAPH_PARTS, "range")
+    laid.select(F.spark_partition_id().alias("part"), "id", F.col("links").alias("neighbours")).write.parquet(f"{run}/parts")
+    return spark.read.parquet(f"{run}/parts")
+
+
 @dataclass
 class PageRankSetup:
     run_dir: str
