@@ -129,6 +129,9 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
     A node's capacities to the two terminals differ by its score, so the flow straight
     through a node is taken out beforehand, and what is left of it is excess or demand.
+    Excess flows along shortest paths, one node at a time.  Where it finds no more demand,
+    all nodes it can still reach belong to the content side: no later flow gets out of them,
+    so they are never searched again and long pages cost little more than their length.
     """
     excess = list(scores)
     around: list[list[int]] = [[] for _ in scores]
@@ -139,30 +142,34 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
             around[x].append(len(to))
             to.append(y)
             room.append(capacity)
-    while True:
-        came: dict[int, int] = {v: -1 for v, e in enumerate(excess) if e > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
-            node = queue.popleft()
-            for edge in around[node]:
-                if room[edge] > 1e-9 and to[edge] not in came:
-                    came[to[edge]] = edge
-                    if excess[to[edge]] < -1e-9:
-                        end = to[edge]
-                        break
-                    queue.append(to[edge])
-        if end < 0:
-            return [v in came for v in range(len(scores))]
-        path, node = [], end
-        while came[node] >= 0:
-            path.append(came[node])
-            node = to[came[node] ^ 1]
-        flow = min(excess[node], -excess[end], *(room[edge] for edge in path))
-        excess[node] -= flow
-        excess[end] += flow
-        for edge in path:
-            room[edge] -= flow
-            room[edge ^ 1] += flow
+    content = [False] * len(scores)
+    for source in range(len(scores)):
+        while excess[source] > 1e-9 and not content[source]:
+            came, queue, end = {source: -1}, deque([source]), -1
+            while queue and end < 0:
+                for edge in around[queue.popleft()]:
+                    node = to[edge]
+                    if room[edge] > 1e-9 and node not in came and not content[node]:
+                        came[node] = edge
+                        if excess[node] < -1e-9:
+                            end = node
+                            break
+                        queue.append(node)
+            if end < 0:
+                for node in came:
+                    content[node] = True
+                break
+            path, node = [], end
+            while came[node] >= 0:
+                path.append(came[node])
+                node = to[came[node] ^ 1]
+            flow = min(excess[source], -excess[end], *(room[edge] for edge in path))
+            excess[source] -= flow
+            excess[end] += flow
+            for edge in path:
+                room[edge] -= flow
+                room[edge ^ 1] += flow
+    return content
 
 
 def extract(page: str | None) -> str:
