@@ -135,20 +135,20 @@ def _vint_bytes(v: F.Column) -> F.Column:
     return F.when(v <= 127, F.lit(1)).otherwise(expr)
 
 
-def index_stats(packed: DataFrame) -> DataFrame:
-    """One row: terms, postings, ints, fixed_bytes (8 per int) and vint_bytes.
+def index_stats(post: DataFrame) -> DataFrame:
+    """One row: terms, postings, ints, fixed_bytes (8 per int) and vint_bytes of the packed index.
 
-    Byte sizes are summed inside each array, so no posting is exploded.
+    Computed from flat postings: each posting stores a gap and a tf, and each term its df.
     """
-    per_term = packed.select(
-        F.element_at("packed", 1).alias("df"),
-        F.size("packed").cast("bigint").alias("ints"),
-        F.aggregate("packed", F.lit(0).cast("bigint"), lambda acc, v: acc + _vint_bytes(v)).alias("vint"),
+    per_term = gap_encode(post).groupBy("term").agg(
+        F.count(F.lit(1)).alias("df"),
+        F.sum(_vint_bytes(F.col("gap")) + _vint_bytes(F.col("tf"))).alias("vint"),
     )
-    return per_term.agg(
+    sized = per_term.select("df", (F.col("vint") + _vint_bytes(F.col("df"))).alias("vint"))
+    total = sized.agg(
         F.count(F.lit(1)).alias("terms"),
         F.coalesce(F.sum("df"), F.lit(0)).cast("bigint").alias("postings"),
-        F.coalesce(F.sum("ints"), F.lit(0)).cast("bigint").alias("ints"),
-        (F.coalesce(F.sum("ints"), F.lit(0)) * 8).cast("bigint").alias("fixed_bytes"),
         F.coalesce(F.sum("vint"), F.lit(0)).cast("bigint").alias("vint_bytes"),
     )
+    ints = F.col("terms") + 2 * F.col("postings")
+    return total.select("terms", "postings", ints.alias("ints"), (8 * ints).alias("fixed_bytes"), "vint_bytes")

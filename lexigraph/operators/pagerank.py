@@ -495,19 +495,18 @@ def log_mass(ranks: DataFrame, graph: PreparedGraph) -> DataFrame:
     )
 
 
-def rank_vectors(ranks: DataFrame, verts: DataFrame, keys: list[tuple[int, int]]) -> DataFrame:
+def rank_vectors(ranks: DataFrame, verts: DataFrame, sources: DataFrame) -> DataFrame:
     """(id, ranks ARRAY<DOUBLE>): per node of ``verts``, its rank under each (run, source).
 
-    ``keys`` is the request batch's (run_id, source) list, in print order; absent
-    ranks are 0.
+    The entries follow the (run_id, source) order of ``sources``, the request batch;
+    absent ranks are 0.
     """
-    per_node = ranks.groupBy("id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.struct("run_id", "source"), "rank"))).alias("_m")
+    place = F.row_number().over(Window.orderBy("run_id", "source"))
+    places = sources.select("run_id", "source").distinct().withColumn("_place", place)
+    size = places.count()
+    per_node = ranks.join(places, ["run_id", "source"]).groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_place", "rank"))).alias("_m")
     )
-
-    def lookup(run: int, source: int) -> F.Column:
-        key = F.struct(F.lit(run).cast("bigint").alias("run_id"), F.lit(source).cast("bigint").alias("source"))
-        return F.coalesce(F.try_element_at("_m", key), F.lit(0.0))
-
-    vector = F.array(*[lookup(r, s) for r, s in keys]) if keys else F.array().cast("array<double>")
+    every = F.slice(F.sequence(F.lit(0), F.lit(size)), 2, size)
+    vector = F.transform(every, lambda k: F.coalesce(F.try_element_at("_m", k), F.lit(0.0)))
     return verts.select("id").join(per_node, "id", "left").select("id", vector.alias("ranks"))

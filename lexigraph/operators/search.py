@@ -14,13 +14,15 @@ sides and adaptive execution splits skewed (very frequent) terms.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.tokens import is_operator, tokens
 
 BROADCAST_ROWS = 1_000_000
 SNIPPET_WIDTH = 80
+RANKED_HITS = 10
+BM25_K1, BM25_B = 1.2, 0.75
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -113,17 +115,60 @@ def evaluate_postfix(toks: Column, matched: Column) -> Column:
     return F.element_at(F.aggregate(toks, init, step), 1)
 
 
-def search(post: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query_id, doc_id): hits of every valid query of the batch; invalid queries give none."""
+def _evaluated(matches: DataFrame, queries: DataFrame, *aggregates: Column) -> DataFrame:
+    """(query_id, doc_id, ``aggregates``): lines for which a valid query is true.
+
+    ``matches`` has a row (query_id, doc_id, term, ...) per query term found in a line.
+    """
     toks = query_tokens(queries).where(_depth_check(F.col("tokens"))).select("query_id", "tokens")
-    valid = queries.join(toks.select("query_id"), "query_id", "left_semi")
-    candidates = (
-        _matches(post, valid).groupBy("query_id", "doc_id").agg(F.collect_set("term").alias("matched"))
-    )
+    candidates = matches.groupBy("query_id", "doc_id").agg(F.collect_set("term").alias("matched"), *aggregates)
     return (
         candidates.join(bounded_broadcast(toks), "query_id")
         .where(evaluate_postfix(F.col("tokens"), F.col("matched")))
-        .select("query_id", "doc_id")
+        .drop("tokens", "matched")
+    )
+
+
+def valid_queries(queries: DataFrame) -> DataFrame:
+    """The queries that are well formed."""
+    return queries.where(_depth_check(tokens("query")))
+
+
+def search(post: DataFrame, queries: DataFrame) -> DataFrame:
+    """(query_id, doc_id): hits of every valid query of the batch; invalid queries give none."""
+    valid = valid_queries(queries)
+    return _evaluated(_matches(post, valid), valid)
+
+
+def ranked_hits(post: DataFrame, queries: DataFrame, corpus: DataFrame, k: int = RANKED_HITS) -> DataFrame:
+    """(query_id, position, doc_id, score): the ``k`` best hits of each valid query by BM25.
+
+    Scores are compared after rounding to 12 decimals; equal ones are ordered by doc_id.
+    What a line gains per term is gathered with its matches, and line lengths are joined
+    only to hits.
+    """
+    lengths = corpus.select("doc_id", F.coalesce(F.size(tokens("text")), F.lit(0)).alias("size"))
+    total = lengths.agg(F.count(F.lit(1)).alias("lines"), F.avg("size").alias("average")).first()
+    valid = valid_queries(queries)
+    terms = query_terms(valid)
+    found = post.join(bounded_broadcast(terms.select("term").distinct()), "term", "left_semi")
+    df = found.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    rarity = F.log(1 + (total["lines"] - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    weighed = bounded_broadcast(terms.join(df, "term").select("query_id", "term", rarity.alias("rarity")))
+    gains = F.sort_array(F.collect_list(F.struct("term", "rarity", "tf"))).alias("gains")
+    hits = _evaluated(found.join(weighed, "term"), valid, gains)
+    # Postings of lines with one doc_id are merged, so their lengths are too.
+    sized = hits.join(lengths.groupBy("doc_id").agg(F.sum("size").alias("size")), "doc_id")
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("size") / F.lit(total["average"]))
+    score = F.aggregate(
+        "gains", F.lit(0.0), lambda s, g: s + g["rarity"] * (BM25_K1 + 1) * g["tf"] / (g["tf"] + damping)
+    )
+    scored = sized.select("query_id", "doc_id", score.alias("score"))
+    best = Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), "doc_id")
+    return (
+        scored.withColumn("position", F.row_number().over(best))
+        .where(F.col("position") <= k)
+        .select("query_id", "position", "doc_id", "score")
     )
 
 
@@ -156,21 +201,26 @@ def snippets(hits: DataFrame, corpus: DataFrame, width: int = SNIPPET_WIDTH) ->
     return fetch_documents(hits, corpus).select("query_id", "doc_id", snippet(F.col("text"), width).alias("snippet"))
 
 
+REPORT_ORDER = ["query_id", "kind", "doc_id", "value"]
+
+
 def hits_report(queries: DataFrame, documents: DataFrame) -> DataFrame:
-    """Printed hits: ``Query: q`` then ``doc_id TAB text`` lines in ascending doc_id.
+    """Printed hits: ``Query: q``, ``doc_id TAB text`` lines in ascending doc_id, an empty line.
 
-    Returns (value, query_id, kind, doc_id); sort on the last three to print.
+    Every query is printed, malformed ones and those without a hit too.  Returns
+    (value, query_id, kind, doc_id); sort on ``REPORT_ORDER`` to print.
     """
-    heads = queries.select(
-        F.concat(F.lit("Query: "), F.col("query")).alias("value"),
-        "query_id",
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("bigint").alias("doc_id"),
-    )
+
+    def around(value: Column, kind: int) -> DataFrame:
+        return queries.select(
+            value.alias("value"), "query_id", F.lit(kind).alias("kind"), F.lit(None).cast("bigint").alias("doc_id")
+        )
+
     lines = documents.select(
         F.concat_ws("\t", F.col("doc_id").cast("string"), F.coalesce("text", F.lit(""))).alias("value"),
         "query_id",
         F.lit(1).alias("kind"),
         "doc_id",
     )
-    return heads.unionByName(lines)
+    heads = around(F.concat(F.lit("Query: "), F.coalesce("query", F.lit(""))), 0)
+    return heads.unionByName(lines).unionByName(around(F.lit(""), 2))

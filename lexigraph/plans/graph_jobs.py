@@ -335,8 +335,7 @@ def graph_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = pagerank_setup(spark, data_dir, "graph_dump")
     run_all(s)
     s.graph.release()
-    keys = sorted((r["run_id"], r["source"]) for r in s.sources.select("run_id", "source").collect())
     final = pagerank.final_ranks(spark, s.base, s.ends())
-    dump = materialize(graph.dump_lines(s.recs, pagerank.rank_vectors(final, s.verts, keys)), f"{s.run_dir}/dump_table")
+    dump = materialize(graph.dump_lines(s.recs, pagerank.rank_vectors(final, s.verts, s.sources)), f"{s.run_dir}/dump_table")
     dump.select(F.concat_ws("\t", F.col("id").cast("string"), "line").alias("value")).write.text(f"{s.run_dir}/dump")
     return dump

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lexigraph.operators import index
-from lexigraph.plans.common import output_parts
+from lexigraph.plans.common import materialize, output_parts
 from lexigraph.plans.text_jobs import TOKENS_SQL
 from lexigraph.session import new_run_dir
 from lexigraph.sources import index_store
@@ -102,12 +102,11 @@ def term_table_name() -> str:
     return f"term_rows_{uuid.uuid4().hex[:12]}"
 
 
-def index_wide_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load one doc->tf map per term into a bucketed term table and read it back."""
-    name = term_table_name()
-    path = new_run_dir(spark, "index_wide_rows") + f"/{name}"
-    index_store.load_term_table(index.term_rows(flat_postings(spark, data_dir)), name, path, output_parts(spark))
-    return index_store.read_term_table(spark, name)
+def index_wide_rows_job(spark: SparkSession, data_dir: str, table: str = "term_rows") -> DataFrame:
+    """Load one doc->tf map per term into the bucketed ``table``, replacing it, and read it back."""
+    path = new_run_dir(spark, "index_wide_rows") + f"/{table}"
+    index_store.load_term_table(index.term_rows(flat_postings(spark, data_dir)), table, path, output_parts(spark))
+    return index_store.read_term_table(spark, table)
 
 
 def saved_packed_index(spark: SparkSession, data_dir: str, run_dir: str) -> str:
@@ -136,8 +135,8 @@ def index_unpacked_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms, postings and payload sizes of the packed index."""
-    path = saved_packed_index(spark, data_dir, new_run_dir(spark, "index_stats"))
-    return index.index_stats(index_store.read_index(spark, path))
+    post = materialize(flat_postings(spark, data_dir), new_run_dir(spark, "index_stats") + "/postings")
+    return index.index_stats(post)
 
 
 def index_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import index, search
-from lexigraph.plans.common import materialize, output_parts
+from lexigraph.plans.common import materialize, numbered, output_parts
 from lexigraph.plans.index_jobs import POSTINGS_SQL, saved_packed_index, term_table_name
+from lexigraph.plans.text_jobs import TOKENS_SQL
 from lexigraph.session import new_run_dir
 from lexigraph.sources import index_store, text_files
 from lexigraph.sources.tables import bool_queries, spread, text_lines
@@ -89,6 +90,29 @@ SEARCH_DOCUMENTS_SQL = rf"""
 SELECT h.query_id, h.doc_id, t.text FROM ({SEARCH_BATCH_SQL}) h JOIN text_lines t ON t.doc_id = h.doc_id
 """
 
+SEARCH_REPORT_SQL = rf"""
+SELECT row_number() OVER (ORDER BY query_id NULLS FIRST, kind, doc_id, line)::BIGINT AS line_no, line FROM (
+  SELECT query_id, 0 AS kind, NULL::BIGINT AS doc_id, 'Query: ' || coalesce(query, '') AS line FROM bool_queries
+  UNION ALL SELECT query_id, 1, doc_id, doc_id || chr(9) || coalesce(text, '') FROM ({SEARCH_DOCUMENTS_SQL})
+  UNION ALL SELECT query_id, 2, NULL, '' FROM bool_queries)
+"""
+
+SEARCH_RANKED_SQL = rf"""
+WITH p AS MATERIALIZED ({POSTINGS_SQL}),
+d AS (SELECT term, count(*) AS df FROM p GROUP BY term),
+l AS (SELECT doc_id, coalesce(len({TOKENS_SQL}), 0) AS size FROM text_lines),
+t AS (SELECT count(*) AS lines, avg(size) AS average FROM l),
+b AS (SELECT doc_id, sum(size) AS size FROM l GROUP BY doc_id),
+s AS (SELECT h.query_id, h.doc_id,
+             sum(ln(1 + (lines - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * size / average))) AS score
+      FROM ({SEARCH_BATCH_SQL}) h JOIN ({_QUERY_TERMS_SQL}) q ON q.query_id = h.query_id
+      JOIN p ON p.term = q.term AND p.doc_id = h.doc_id JOIN d ON d.term = q.term
+      JOIN b ON b.doc_id = h.doc_id CROSS JOIN t GROUP BY h.query_id, h.doc_id)
+SELECT query_id, position, doc_id, score FROM (
+  SELECT *, (row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, doc_id))::INT AS position FROM s
+) WHERE position <= 10
+"""
+
 SEARCH_SNIPPETS_SQL = rf"""
 SELECT h.query_id, h.doc_id,
        CASE WHEN length(t.text) > 80 THEN substring(t.text, 1, 80) || '...' ELSE t.text END AS snippet
@@ -173,10 +197,27 @@ def search_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = search.search(post, queries)
     docs = materialize(search.fetch_documents(hits, text_lines(spark, data_dir)), f"{run}/documents")
     report = search.hits_report(queries, docs)
-    text_files.write_report(report, f"{run}/report", ["query_id", "kind", "doc_id"])
+    text_files.write_report(report, f"{run}/report", search.REPORT_ORDER)
     return docs
 
 
+def search_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printed transcript of the batch, one numbered row per line; also saved as text."""
+    run = new_run_dir(spark, "search_report")
+    queries, corpus = bool_queries(spark, data_dir), text_lines(spark, data_dir)
+    hits = search.search(stored_postings(spark, data_dir, run), queries)
+    report = search.hits_report(queries, search.fetch_documents(hits, corpus))
+    lines = numbered(report, search.REPORT_ORDER, f"{run}/lines")
+    text_files.write_report(lines, f"{run}/report", ["line_no"])
+    return lines.select("line_no", F.col("value").alias("line"))
+
+
+def search_ranked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best lines of each query by BM25."""
+    post = stored_postings(spark, data_dir, new_run_dir(spark, "search_ranked"))
+    return search.ranked_hits(post, bool_queries(spark, data_dir), text_lines(spark, data_dir))
+
+
 def search_snippets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits with their text cut to 80 characters plus ``...``."""
     return search.snippets(_hits(spark, data_dir, "search_snippets"), text_lines(spark, data_dir))

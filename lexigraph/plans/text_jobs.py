@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lexigraph.operators import counting
 from lexigraph.plans.common import output_parts
 from lexigraph.session import new_run_dir
-from lexigraph.sources import offsets, text_files
+from lexigraph.sources import named_tables, offsets, text_files
 from lexigraph.sources.tables import spread, text_lines
 
 # DuckDB tokens of a line: maximal runs of non-separators (NULL text is empty).
@@ -84,11 +84,12 @@ FROM text_lines
 def _save_and_reload(spark: SparkSession, counts: DataFrame, label: str) -> DataFrame:
     """Save counts in a new output folder of this run and read every part back.
 
-    Each run gets its own folder, so an earlier output is superseded without ever
-    being written over or deleted.
+    Each run gets its own folder, and the table ``label`` then leads to it, so the output
+    replaces an earlier one without anything being written over or deleted.
     """
     out = new_run_dir(spark, label) + "/counts"
     text_files.write_key_values(counts, out, "term", "n", parts=output_parts(spark))
+    named_tables.point_name(spark, label, out, "text", "value STRING")
     return text_files.read_key_values(spark, out)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from lexigraph.operators import timeline
+from lexigraph.operators import retweets, timeline
 from lexigraph.plans.common import materialize
 from lexigraph.session import new_run_dir
 from lexigraph.sources import text_files
@@ -80,6 +80,29 @@ SELECT hour_label, rank, term, n FROM (
 """
 
 
+def _influence_sql() -> str:
+    """PageRank over retweets: one common table expression per iteration."""
+    steps = "".join(
+        f"""
+m{i} AS MATERIALIZED (SELECT v.u, coalesce(sum(r.r / o.n), 0) AS m FROM v LEFT JOIN l ON l.v = v.u
+  LEFT JOIN r{i - 1} r ON r.u = l.u LEFT JOIN o ON o.u = l.u GROUP BY v.u),
+r{i} AS MATERIALIZED (SELECT u, 0.15 / k + 0.85 * (m + (1 - (SELECT sum(m) FROM m{i})) / k) AS r FROM m{i}, s),"""
+        for i in range(1, retweets.ITERATIONS + 1)
+    )
+    return rf"""
+WITH l AS MATERIALIZED (SELECT name AS u, regexp_extract(text, '^RT @([A-Za-z0-9_]+):', 1) AS v
+  FROM ({TWEETS_FROM_TSV_SQL}) WHERE regexp_matches(text, '^RT @[A-Za-z0-9_]+:')),
+v AS MATERIALIZED (SELECT u FROM l UNION SELECT v FROM l), o AS (SELECT u, count(*) AS n FROM l GROUP BY u),
+s AS (SELECT count(*)::DOUBLE AS k FROM v), r0 AS (SELECT u, 1 / k AS r FROM v, s),{steps}
+c AS (SELECT v AS u, count(*) AS n FROM l GROUP BY v)
+SELECT r.u AS "user", coalesce(c.n, 0)::BIGINT AS retweeted, r.r AS rank
+FROM r{retweets.ITERATIONS} r LEFT JOIN c ON c.u = r.u
+"""
+
+
+RETWEET_INFLUENCE_SQL = _influence_sql()
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(tweet_log(spark, data_dir))
 
@@ -121,11 +144,14 @@ def hourly_keyword_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_keyword_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each hour's tweets that mention a keyword."""
-    run = new_run_dir(spark, "hourly_keyword_share")
-    tweets = materialize(timeline.parse_tweets(_log(spark, data_dir), dedupe=False), f"{run}/tweets")
-    return timeline.hourly_share(timeline.hourly_counts(tweets), timeline.hourly_keyword_counts(tweets))
+    return timeline.hourly_share(timeline.parse_tweets(_log(spark, data_dir), dedupe=False))
 
 
 def hourly_top_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most used tokens of each hour."""
     return timeline.hourly_top_terms(timeline.parse_tweets(_log(spark, data_dir), dedupe=False), 5)
+
+
+def retweet_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of users over who retweets whom, with how often each is retweeted."""
+    return retweets.influence(retweets.retweet_links(timeline.parse_tweets(_log(spark, data_dir))))

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexigraph.sources.named_tables import release_name
+
 
 def write_sorted_index(df: DataFrame, path: str, parts: int = 8, keys: tuple[str, ...] = ("term",), mode: str = "errorifexists") -> None:
     """Write ``df`` to ``path`` in ``parts`` Parquet files, ordered and partitioned by ``keys``.
@@ -37,7 +39,7 @@ def load_term_table(df: DataFrame, name: str, path: str, buckets: int = 8) -> st
     """
     spark = df.sparkSession
     location = f"{path.rstrip('/')}/load-{uuid.uuid4().hex}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    release_name(spark, name)
     # Hash-partitioning on the bucket key first gives one file per bucket, not one per
     # bucket and task.
     (

@@ -152,3 +152,11 @@ def test_a_saved_iteration_is_never_replaced(spark, tmp_path):
         pagerank.personalized_pagerank(batch, g, base, start=start)
     assert pagerank.saved_runs(spark, base, 2) == {1}
     assert sum(ranks_of(pagerank.final_ranks(spark, base, [(1, 2)]), 1, 1).values()) == pytest.approx(1.0)
+
+
+def test_dump_shows_ranks_by_run_and_source_and_all_neighbours(spark):
+    recs = graph.records(adjacency(spark, ["1 2 2 9", "2"]))
+    ranks = spark.createDataFrame([(2, 1, 1, 0.25), (1, 2, 1, 0.5), (1, 2, 2, 1.0)], "run_id bigint, source bigint, id bigint, rank double")
+    vectors = pagerank.rank_vectors(ranks, graph.vertices(recs), sources(spark, [(2, 1), (1, 2), (1, 1)]))
+    lines = {r.id: r.line for r in graph.dump_lines(recs, vectors).collect()}
+    assert lines == {1: "{1 [0.00000, 0.50000, 0.25000] [2, 2, 9]}", 2: "{2 [0.00000, 1.00000, 0.00000] []}"}

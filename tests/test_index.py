@@ -51,7 +51,7 @@ def test_wide_rows_explode_to_postings(corpus):
 
 def test_index_stats_counts_variable_length_bytes(spark):
     post = spark.createDataFrame([("t", 100, 1), ("t", 300, 1), ("u", 70000, 2)], "term string, doc_id bigint, tf bigint")
-    row = index.index_stats(index.packed_index(post)).collect()[0]
+    row = index.index_stats(post).collect()[0]
     # packed t = [2, 100, 1, 200, 1] -> 1+1+1+2+1 bytes; u = [1, 70000, 2] -> 1+4+1 bytes
     assert (row.terms, row.postings, row.ints, row.fixed_bytes, row.vint_bytes) == (2, 3, 8, 64, 12)
 

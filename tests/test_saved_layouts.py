@@ -1,8 +1,11 @@
-"""Saved layouts read back: graph parts by id range, and stripes scores as text."""
+"""Saved layouts read back: graph parts by id range, stripes scores as text, and named outputs."""
 
 from __future__ import annotations
 
+import pytest
+
 from lexigraph.plans import association_jobs, graph_jobs
+from lexigraph.sources import named_tables
 
 
 def test_range_parts_hold_consecutive_ids(spark, small_dir):
@@ -18,3 +21,18 @@ def test_stripes_scores_read_back_unchanged(spark, small_dir):
     saved = association_jobs.pmi_stripes_roundtrip_job(spark, small_dir).collect()
     scores = association_jobs.pmi_stripes_job(spark, small_dir).select("label", "pmi").collect()
     assert sorted(map(tuple, saved)) == sorted(map(tuple, scores))
+
+
+def test_a_name_leads_to_the_newest_output_only(spark, tmp_path):
+    for run, value in enumerate(("old", "new")):
+        spark.createDataFrame([(value,)], "value string").write.text(str(tmp_path / str(run)))
+        named_tables.point_name(spark, "newest_output", str(tmp_path / str(run)), "text", "value STRING")
+    assert [r.value for r in spark.table("newest_output").collect()] == ["new"]
+    assert spark.read.text(str(tmp_path / "0")).count() == 1
+
+
+def test_a_table_that_owns_its_files_is_never_dropped(spark):
+    spark.range(3).write.saveAsTable("owned_numbers")
+    with pytest.raises(ValueError):
+        named_tables.release_name(spark, "owned_numbers")
+    assert spark.table("owned_numbers").count() == 3
