@@ -27,6 +27,17 @@ class Rule(NamedTuple):
 
 
 _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
+_KEY_NAME = r"(?:[A-Z]+ )*PRIVATE KEY(?: BLOCK)?-----"
+#: What stands between the lines of a key: line ends, also escaped ones, indentation and quoting.
+_KEY_GAP = r"""[\s\\"'+,>#*|]*+"""
+#: A private key up to its END line.  Without one it runs as far as the lines look like a key: headers,
+#: long runs of base64, a shorter last line and a check sum.
+_PRIVATE_KEY = (
+    f"-----BEGIN {_KEY_NAME}(?:"
+    rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_NAME}"
+    rf"|(?:(?:(?:{_KEY_GAP}[A-Za-z][A-Za-z0-9-]*+:[^\n\\]*+)*+{_KEY_GAP}[A-Za-z0-9+/=]{{24,}}+)++"
+    r"(?:[\x20\t\r]*+\n[\x20\t>]*+[A-Za-z0-9+/]++={0,2}+(?=[\x20\t\r]*+(?![^\n])))?+(?:[\x20\t\r]*+\n[\x20\t>]*+=[A-Za-z0-9+/]{4})?+)?+)"
+)
 BASE_RULES = [
     Rule("assign", _ASSIGNED + "+", "^" + _ASSIGNED + "{6,}$"),
     Rule("access", "AKIA[A-Z0-9]+", "^.{20,}$"),
@@ -34,7 +45,7 @@ BASE_RULES = [
 ]
 RULES = [
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY(?: BLOCK)?-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("github_pat", r"github_pat_[A-Za-z0-9_]{22,}"),
     Rule("gitlab", r"glpat-[A-Za-z0-9_-]{20,}"),
@@ -47,7 +58,7 @@ RULES = [
     Rule("npm", r"npm_[A-Za-z0-9]{36}"),
     Rule("pypi", r"pypi-[A-Za-z0-9_-]{50,}"),
     Rule("bearer", r"(?i:authorization)\x20*:\x20*(?i:bearer)\x20+[A-Za-z0-9._~+/=-]{8,}"),
-    Rule("login_url", r"[a-zA-Z][a-zA-Z0-9+.-]{1,15}://[^\s/:@]{1,64}:[^\s/:@]{1,64}@"),
+    Rule("login_url", r"[a-zA-Z][a-zA-Z0-9+.-]{1,15}://[^\s/:@]+:[^\s/:@]+@"),
 ]
 
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
