@@ -1,6 +1,8 @@
 """Quality rules: fixed limits on text statistics, then robust multivariate outliers.
 
-Texts differ by language and source, so what is normal is learned per group.  Four
+Texts differ by language and source, so what is normal is learned per group.  Texts of a
+source too small for that are compared with their whole language, and those of a small
+language with all texts.  Four
 transformed statistics describe a text.  For each group the minimum covariance determinant
 estimate gives their centre and spread from the tightest half of its texts, which junk
 cannot sway.  Texts whose Mahalanobis distance from the centre is too large are rejected.
@@ -37,7 +39,7 @@ CHI_SQUARE_MEDIAN = 3.357
 QUANTILE_ACCURACY = 10_000
 #: Squared distance of rejection, well beyond the 0.9999 quantile of chi-square with four degrees, 23.5.
 CUTOFF = 35.0
-#: Groups with fewer texts are too small to say what is normal; their texts are kept.
+#: Fewer texts are too few to say what is normal; a wider group is asked instead.
 MIN_GROUP = 8
 
 
@@ -180,21 +182,51 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     return best.join(medians, "group").select("group", "centre", "factor", scale.alias("scale"), "size")
 
 
+def comparison_groups(passed: DataFrame) -> DataFrame:
+    """(group, judge, members): by which texts a group is judged, and in which estimates it takes part.
+
+    Both are made of (level, lang, source).  Level 0 is the group itself, 1 its language
+    and 2 all texts.  Wider estimates are made only where some group needs them, and then
+    from all texts they cover.
+    """
+    nothing = F.lit(None).cast("string")
+
+    def pool(level: int, lang: Column = nothing, source: Column = nothing) -> Column:
+        return F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
+
+    language = F.struct(F.col("group.lang").alias("lang")).alias("language")
+    sizes = saved(passed.groupBy("group").agg(F.count("*").alias("size")).select("*", language), "group-sizes")
+    languages = saved(sizes.groupBy("language").agg(F.sum("size").alias("texts"), F.min("size").alias("smallest")), "language-sizes")
+    least = languages.agg(F.min("texts").alias("least"))
+    known = sizes.join(languages, "language").crossJoin(F.broadcast(least))
+    levels = [pool(0, F.col("group.lang"), F.col("group.source")), pool(1, F.col("group.lang")), pool(2)]
+    large, spoken = F.col("size") >= MIN_GROUP, F.col("texts") >= MIN_GROUP
+    judge = F.when(large, levels[0]).when(spoken, levels[1]).otherwise(levels[2])
+    asked = [large, spoken & (F.col("smallest") < MIN_GROUP), F.col("least") < MIN_GROUP]
+    members = F.array_compact(F.array(*(F.when(due, level) for due, level in zip(asked, levels))))
+    return known.select("group", judge.alias("judge"), members.alias("members"))
+
+
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Base counts, base_failed, distance and kept for every document.
 
     base_failed: fewer than ten words, or over a fifth of the words in repeated windows.
-    kept is false for those and for outliers of their language and source.  Texts that
-    failed take no part in the estimates.  A null language or source is a group like any
-    other.  ``distance`` is the scaled squared distance; null where a group is too small
-    or the base rules failed.  Columns besides doc_id, text, lang and source are ignored;
-    repeated rows come back repeated.
+    kept is false for those and for outliers of their language and source, or of a wider
+    group where those have too few texts.  Texts that failed take no part in the estimates.
+    A null language or source is a group like any other.  ``distance`` is the scaled squared
+    distance; null where the base rules failed, or where fewer than eight texts passed them
+    in all.  Columns besides doc_id, text, lang and source are ignored; repeated rows come
+    back repeated.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counted = text_statistics(docs).select("*", failed.alias("base_failed"), F.struct(*GROUP).alias("group"), F.array(*transformed()).alias("x"))
     texts = saved(counted.drop(*GROUP), "text-statistics")
-    estimates = saved(robust_estimates(texts.where("not base_failed").select("group", "x")), "robust-estimates")
-    known = texts.join(estimates.where(F.col("size") >= MIN_GROUP), "group", "left")
+    passed = texts.where("not base_failed").select("group", "x")
+    groups = saved(comparison_groups(passed), "comparison-groups")
+    vectors = saved(passed.join(groups, "group").select(F.explode("members").alias("group"), "x"), "vectors")
+    estimates = robust_estimates(vectors).where(F.col("size") >= MIN_GROUP).withColumnRenamed("group", "judge")
+    judged = saved(groups.select("group", "judge").join(estimates, "judge").drop("judge"), "robust-estimates")
+    known = texts.join(judged, "group", "left")
     distance = F.when(~F.col("base_failed"), _squared_distance() / F.col("scale"))
     return known.withColumn("distance", distance).select(
         "doc_id",
