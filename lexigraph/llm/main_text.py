@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from lexigraph.llm.arrow import map_arrow, rows_to_batch
 
-#: Elements whose text is never shown as part of the page.
-HIDDEN = "script|style|noscript|template|title|svg|math|iframe|object|select|button|textarea|canvas|audio|video"
-_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: Comments, scripts and styles, which run to the end of the page if nothing closes them.
+_RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: Other elements whose text is never shown as part of the page.
+HIDDEN = "noscript|template|title|svg|math|iframe|object|select|button|textarea|canvas|audio|video"
+_HIDDEN_TAG = re.compile(rf"""<(/?)({HIDDEN})(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*+)>""", re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*>""")
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -34,6 +36,7 @@ CONTAINERS = set(
 )
 #: Elements that only begin a new block.
 BLOCKS = set("p li dt dd td th h1 h2 h3 h4 h5 h6 pre hr figcaption caption legend summary".split())
+_BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(sorted(CONTAINERS | BLOCKS))})(?=[\s/>])", re.I)
 BOILERPLATE_ELEMENTS = set("nav aside header footer form menu dialog".split())
 #: Class names and ids of boilerplate, alone or as the first or last part of a longer name.
 BOILERPLATE_NAMES = set(
@@ -56,6 +59,36 @@ class Block(NamedTuple):
     score: float
 
 
+def _without_hidden(page: str) -> str:
+    """``page`` without what is never shown.
+
+    A hidden element that nothing closes ends at the next block, so that it can't take the
+    rest of the page with it.
+    """
+    page = _RAW.sub(" ", page)
+    spans: list[tuple[int, int]] = []
+    unclosed: dict[str, list[tuple[int, int]]] = {}
+    for tag in _HIDDEN_TAG.finditer(page):
+        name = tag[2].lower()
+        if not tag[1]:
+            if name not in ("svg", "math") or not tag[3].endswith("/"):
+                unclosed.setdefault(name, []).append(tag.span())
+        elif unclosed.get(name):
+            spans.append((unclosed[name].pop()[0], tag.end()))
+    block = -1
+    for start, end in sorted(span for left in unclosed.values() for span in left):
+        if end > block:
+            found = _BLOCK_TAG.search(page, end)
+            block = found.start() if found else len(page)
+        spans.append((start, block))
+    shown, at = [], 0
+    for start, end in sorted(spans):
+        if end > at:
+            shown.append(page[at : max(at, start)])
+            at = end
+    return " ".join([*shown, page[at:]])
+
+
 def _context(tag: str, attributes: str) -> float:
     """What an element says about the text inside it."""
     if tag in ("html", "body"):
@@ -91,7 +124,7 @@ def page_blocks(page: str) -> list[Block]:
             blocks.append(Block(joined, open_[-1][1], score + own))
         text, linked = [], 0
 
-    page = _HIDDEN.sub(" ", page)
+    page = _without_hidden(page)
     at = 0
     block_context = 0.0
     for tag in _TAG.finditer(page):
