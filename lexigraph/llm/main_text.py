@@ -37,19 +37,23 @@ CONTAINERS = set(
 #: Elements that only begin a new block.
 BLOCKS = set("p li dt dd td th h1 h2 h3 h4 h5 h6 pre hr figcaption caption legend summary".split())
 _BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(sorted(CONTAINERS | BLOCKS))})(?=[\s/>])", re.I)
-BOILERPLATE_ELEMENTS = set("nav aside header footer form menu dialog".split())
+BOILERPLATE_ELEMENTS = set("nav aside header footer menu dialog".split())
 #: Class names and ids of boilerplate, alone or as the first or last part of a longer name.
 BOILERPLATE_NAMES = set(
-    "ad ads adv advert adverts advertisement advertising sponsor sponsored banner promo cookie cookies consent gdpr notice"
-    " alert sidebar menu nav navbar navigation breadcrumb breadcrumbs header masthead footer comment comments disqus reply"
-    " replies share sharing social related recommended subscribe subscription newsletter signup login search widget popup"
-    " modal overlay pagination pager tags toolbar copyright contentinfo complementary form dialog".split()
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr"
+    " menu nav navbar navigation breadcrumb breadcrumbs masthead footer comment comments disqus reply"
+    " replies share sharing social related recommended subscribe subscription newsletter signup login search"
+    " pagination pager tags toolbar copyright contentinfo complementary".split()
 )
+#: Names that mostly stand for boilerplate, but also for what some pages wrap around their text.
+AMBIGUOUS_NAMES = set("widget header sidebar notice alert banner form popup modal overlay dialog".split())
 CONTENT_NAMES = set("article articlebody content post entry story main".split())
 #: Parts that turn a name into a remark about the layout, as in ``has-sidebar``.
 LAYOUT_PARTS = set("has with no without is".split())
 
 BOILERPLATE_SCORE, CONTENT_SCORE = -9.0, 4.0
+#: Long text without links outweighs an ambiguous name.  With a content name around or inside, its own look decides.
+AMBIGUOUS_SCORE, MIXED_SCORE = -0.75, 0.25
 SAME_PARENT_EDGE, NEIGHBOUR_EDGE = 1.0, 0.3
 
 
@@ -95,14 +99,24 @@ def _context(tag: str, attributes: str) -> float:
         return 0.0
     if tag in BOILERPLATE_ELEMENTS:
         return BOILERPLATE_SCORE
-    content = tag in ("article", "main")
+    content, ambiguous = tag in ("article", "main"), tag == "form"
     for found in _NAMES.finditer(attributes) if attributes else ():
         for name in (found[1] or found[2] or found[3] or "").lower().split():
             parts = re.split("[-_]+", name)
-            if parts[0] not in LAYOUT_PARTS and (parts[0] in BOILERPLATE_NAMES or parts[-1] in BOILERPLATE_NAMES):
-                return BOILERPLATE_SCORE
-            content |= parts[0] in CONTENT_NAMES or parts[-1] in CONTENT_NAMES
-    return CONTENT_SCORE if content else 0.0
+            ends = {parts[0], parts[-1]}
+            if LAYOUT_PARTS.isdisjoint(parts):
+                if ends & BOILERPLATE_NAMES:
+                    return BOILERPLATE_SCORE
+                ambiguous |= bool(ends & AMBIGUOUS_NAMES)
+            content |= bool(ends & CONTENT_NAMES)
+    return _combined(CONTENT_SCORE if content else 0.0, AMBIGUOUS_SCORE if ambiguous else 0.0)
+
+
+def _combined(around: float, own: float) -> float:
+    """What two contexts say together: boilerplate wins, and others that differ are mixed."""
+    if BOILERPLATE_SCORE in (around, own):
+        return BOILERPLATE_SCORE
+    return MIXED_SCORE if around and own and around != own else around or own
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -142,12 +156,11 @@ def page_blocks(page: str) -> list[Block]:
                     del open_[depth:]
             else:
                 opened += 1
-                context, around = _context(name, tag[3]), open_[-1][2]
-                open_.append((name, opened, around if around == BOILERPLATE_SCORE else context or around))
+                open_.append((name, opened, _combined(open_[-1][2], _context(name, tag[3]))))
         elif name in BLOCKS:
             close(block_context)
             context = 0.0 if tag[1] else _context(name, tag[3])
-            block_context = context if context == BOILERPLATE_SCORE else 0.0
+            block_context = min(context, 0.0)
         elif name == "a":
             in_link = not tag[1]
         elif name in ("br", "img", "input", "wbr"):
