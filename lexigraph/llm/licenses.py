@@ -2,7 +2,9 @@
 
 Every license has a name pattern.  Four forms turn it into rules of falling priority: an
 identifier line, a notice that grants the license, the license named as such, and the
-bare name with a version.  That makes a few hundred patterns over the words of a text.
+bare name with a version.  Further rules know the wording of common license texts and
+notices, which often don't name their license.  That makes a few hundred patterns over the
+words of a text.
 Two filters keep them off most texts: a text must hold one of a few stems that every rule
 needs, and a rule runs only where its keyword occurs.
 
@@ -23,7 +25,8 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 #: Label, keyword, and name pattern over lower-case words.
 LICENSES = [
-    ("0bsd", "0bsd", r"0bsd|bsd (?:zero|0) clause"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "bsd", r"bsd (?:zero|0) clause|(?:zero|0) clause bsd"),
     ("afl-3.0", "academic", r"academic free licen[cs]e(?: (?:version|v) ?3(?: 0)?)?"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[cs]e(?: (?:version|v) ?3(?: 0)?)?"),
     ("agpl-3.0", "agpl", r"agpl ?v?3?(?: 0)?(?: only| or later)?"),
@@ -31,7 +34,8 @@ LICENSES = [
     ("apache-2.0", "apache", r"apache (?:software )?(?:licen[cs]e )?(?:version |v ?)?2(?: 0)?"),
     ("artistic-1.0", "artistic", r"artistic licen[cs]e(?: (?:version |v ?)?1 0)?"),
     ("artistic-2.0", "artistic", r"artistic (?:licen[cs]e )?(?:version |v ?)?2 0"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: licen[cs]e)?"),
+    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: licen[cs]e)?"),
+    ("bsd-2-clause", "freebsd", r"freebsd licen[cs]e"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)(?: licen[cs]e)?"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[cs]e)?"),
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e"),
@@ -100,6 +104,54 @@ LICENSES = [
     ("zpl-2.1", "zope", r"zope public licen[cs]e(?: (?:version |v ?)?2 [01])?"),
 ]
 
+_GRANT = "permission is hereby granted free of charge"
+_MIT_COPY = f"{_GRANT} to any person obtaining a copy of this software and associated documentation files(?: the software)?"
+_BSD = "redistribution and use in source and binary forms"
+
+
+def _bsd_until(end: str, without: str = "") -> str:
+    """The BSD wording up to ``end``, short of the next such text and of the words ``without``."""
+    return f"{_BSD}(?:(?! {_BSD} {without and '| ' + without}).){{0,3000}}? {end}"
+
+
+_FSF = "general public licen[cs]e as published by the free software foundation (?:either )?(?:version )"
+#: Label, keyword, and wording of license texts and notices over lower-case words.
+TEXTS = [
+    ("mit", "hereby granted", rf"{_GRANT}(?! to any person (?:or organi[sz]ation|obtaining a copy of (?:the font|the unicode|unicode)) )(?!{_MIT_COPY[len(_GRANT):]} to deal with )"),
+    ("mit-0", "hereby granted", rf"{_MIT_COPY} to deal in .{{0,300}}? furnished to do so the software is provided"),
+    ("ncsa", "hereby granted", rf"{_MIT_COPY} to deal with"),
+    ("bsl-1.0", "hereby granted", rf"{_GRANT} to any person or organi[sz]ation obtaining a copy"),
+    ("ofl-1.1", "hereby granted", rf"{_GRANT} to any person obtaining a copy of the font software"),
+    ("unicode", "hereby granted", rf"{_GRANT} to any person obtaining a copy of (?:the )?unicode"),
+    ("upl-1.0", "hereby granted", r"permission is hereby granted to any person obtaining a copy of this software associated documentation and or data"),
+    ("isc", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("postgresql", "hereby granted", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("hpnd", "hereby granted", r"permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose(?: and without fee| is hereby granted without fee)"),
+    ("bsd", "redistribution and use", _BSD),
+    ("bsd-2-clause", "redistribution and use", _bsd_until("provided with the distribution this software is provided", "the end user documentation included")),
+    ("bsd-3-clause", "redistribution and use", _bsd_until("(?:neither the names? of|the names? of .{0,200}? may not be used to endorse)", "(?:all advertising materials|provided with the distribution this software is|the end user documentation included)")),
+    ("bsd-4-clause", "redistribution and use", _bsd_until("all advertising materials mentioning features", "provided with the distribution this software is")),
+    ("apache-1.1", "redistribution and use", _bsd_until("the end user documentation included with the redistribution", "provided with the distribution this software is")),
+    ("apache-2.0", "unless required", r"unless required by applicable law or agreed to in writing software distributed under the licen[cs]e is distributed on an as is basis"),
+    ("zlib", "this software", r"this software is provided as is without any express or implied warranty in no event will the authors? be held liable"),
+    ("unlicense", "unencumbered", r"unencumbered software released into the public domain"),
+    ("cc0-1.0", "who associated", r"who associated a work with this deed has dedicated the work to the public domain"),
+    ("artistic-1.0", "intent of", r"intent of this document is to state the conditions under which a package may be copied"),
+    ("beerware", "retain this", r"retain this notice you can do whatever you want with this stuff"),
+    ("wtfpl", "just do", r"just do what the fuck you want to"),
+    ("gpl-2.0", "designed to", r"designed to take away your freedom to share and change it by contrast the gnu general public licen[cs]e is"),
+    ("lgpl-2.1", "designed to", r"designed to take away your freedom to share and change it by contrast the gnu general public licen[cs]es are"),
+    ("gpl-3.0", "designed to", r"designed to take away your freedom to share and change the works by contrast the gnu general public licen[cs]e is"),
+    ("agpl-3.0", "designed to", r"designed to take away your freedom to share and change the works by contrast our general public licen[cs]es are"),
+    ("gpl-2.0", "gnu general", rf"gnu {_FSF}2"),
+    ("gpl-3.0", "gnu general", rf"gnu {_FSF}3"),
+    ("lgpl-2.1", "gnu lesser", rf"gnu lesser {_FSF}2(?: 1)?"),
+    ("lgpl-3.0", "gnu lesser", rf"gnu lesser {_FSF}3"),
+    ("lgpl-2.0", "gnu library", rf"gnu library {_FSF}2"),
+]
+TEXT_PRIORITY, TEXT_CONFIDENCE = 3, 0.9
+
 #: Priority, confidence and pattern of each form; NAME stands for the license.
 FORMS = [
     (4, 1.0, r" (?:spdx )?licen[cs]e(?: identifier)? (?:is )?(?:NAME)(?= )"),
@@ -112,10 +164,17 @@ PRIORITIES = len(FORMS)
 
 #: Every name pattern holds one of these stems or is only looked for next to one.
 STEMS = ["licen", "gpl", "public domain", " cc0 ", " cc by ", "creative commons", "wtfpl", "cecill", "cddl", "eupl", "0bsd", "bsd", "apache", " mpl ", "artistic", " mit 0 ", " mit no "]
+STEMS += sorted({f" {keyword} " for _, keyword, _ in TEXTS})
 
 
 def rules() -> Column:
     """All rules in order, as one constant array."""
+    named = [
+        (label, keyword, priority, confidence, form.replace("NAME", name))
+        for priority, confidence, form in FORMS
+        for label, keyword, name in LICENSES
+    ]
+    worded = [(label, keyword, TEXT_PRIORITY, TEXT_CONFIDENCE, f" {text}(?= )") for label, keyword, text in TEXTS]
     return F.array(
         *(
             F.struct(
@@ -123,10 +182,9 @@ def rules() -> Column:
                 F.lit(f" {keyword}").alias("keyword"),
                 F.lit(priority).alias("priority"),
                 F.lit(confidence).alias("confidence"),
-                F.lit(form.replace("NAME", name)).alias("pattern"),
+                F.lit(pattern).alias("pattern"),
             )
-            for priority, confidence, form in FORMS
-            for label, keyword, name in LICENSES
+            for label, keyword, priority, confidence, pattern in named + worded
         )
     )
 
