@@ -18,6 +18,8 @@ ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<bigint>": pa.list_(pa.int64()),
+    "array<int>": pa.list_(pa.int32()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 _shipped: set[str] = set()
