@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import chat, contamination, licenses, main_text, packing, quality, repeats, secret_scan, simhash, token_files
+from lexigraph.llm import chat, contamination, jaccard, licenses, main_text, packing, quality, repeats, secret_scan, simhash, token_files
 from lexigraph.session import new_run_dir
 from lexigraph.sources.tables import read_table
 
@@ -46,6 +46,11 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, data_dir, "documents", "doc_id", "text"))
 
 
+def similar_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return jaccard.similar_groups(read_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
 def license_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """License labels and phrase places of every document."""
     return licenses.license_labels(read_table(spark, data_dir, "documents", "doc_id", "text"))
