@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import chat, contamination, jaccard, licenses, main_text, packing, quality, repeats, secret_scan, simhash, token_files
+from lexigraph.llm import chat, contamination, jaccard, licenses, main_text, packing, phrases, quality, repeats, secret_scan, simhash, token_files
 from lexigraph.session import new_run_dir
 from lexigraph.sources.tables import read_table
 
@@ -51,6 +51,11 @@ def similar_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.similar_groups(read_table(spark, data_dir, "documents", "doc_id", "text"))
 
 
+def top_phrases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.top_phrases(read_table(spark, data_dir, "documents", "lang", "text"))
+
+
 def license_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """License labels and phrase places of every document."""
     return licenses.license_labels(read_table(spark, data_dir, "documents", "doc_id", "text"))

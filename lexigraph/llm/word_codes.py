@@ -8,7 +8,8 @@ import xxhash
 _LOWERED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: Words kept per Python worker before the table starts afresh; about 150 bytes each.
 TABLE_LIMIT = 500_000
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Multiplier that makes codes of runs depend on the order of their words.
+ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordCodes(dict):
@@ -38,7 +39,7 @@ def run_codes(words: np.ndarray, width: int) -> np.ndarray:
     """One code for every run of ``width`` consecutive words."""
     runs = words[: len(words) - width + 1].copy()
     for k in range(1, width):
-        runs *= _ODD
+        runs *= ODD
         runs += words[k : len(words) - width + 1 + k]
     return mixed(runs)
 
