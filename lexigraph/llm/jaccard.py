@@ -4,8 +4,9 @@ If two sets are similar, they share a token among the first few of each, whateve
 all tokens are put in.  How many are needed (the prefix) follows from the similarity and
 the size of the set.  Several orders are used, and a pair must pass the filter of each:
 
-1. Tokens by their hash.  A document that shares no prefix token with any other one has
-   no partner, and only its prefix was ever shuffled.
+1. Tokens by their hash, with a longer prefix of which similar sets share many tokens.
+   A document without that many tokens that others have too has no partner, and only its
+   prefix was ever shuffled.
 2. Tokens by their number of documents, the rarest first, over the documents that are
    left.  Frequent passages come last here, so lists of documents by prefix token stay
    short.  They give the candidates.
@@ -41,7 +42,7 @@ SIMILARITY = 80
 #: Members of a list that one task compares with as many others at most.
 BLOCK = 1000
 
-DIGEST_SCHEMA = "doc_id bigint, n_shingles bigint, key bigint, prefix array<bigint>"
+DIGEST_SCHEMA = "doc_id bigint, n_shingles bigint, key bigint, wanted bigint, prefix array<bigint>"
 SET_SCHEMA = "key bigint, size bigint, tokens array<bigint>"
 
 
@@ -54,12 +55,26 @@ def _prefix_length(size: Column, similarity: int) -> Column:
     return size - F.ceil(size * similarity / F.lit(100)) + 1
 
 
+def shared_in_long_prefix(size: int, similarity: int = SIMILARITY) -> tuple[int, int]:
+    """A longer prefix, and how many of its tokens a set has in common with any similar set.
+
+    A set may miss the partner in as many tokens as its short prefix has, less one.  The
+    long prefix has about twice as many, so about half of them are shared.  A partner may
+    be smaller, and then less is certain.
+    """
+    short = prefix_length(size, similarity)
+    return 2 * short - 1, prefix_length((similarity * size + 99) // 100, similarity)
+
+
 def _set_key(tokens: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh64_intdigest(tokens.tobytes())).astype(np.int64))
 
 
 def shingle_digests(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """(doc_id, n_shingles, key, prefix) of every document; equal sets have equal keys."""
+    """(doc_id, n_shingles, key, wanted, prefix) of every document; equal sets have equal keys.
+
+    ``wanted`` is the number of tokens in ``prefix`` that a document with a partner shares.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
@@ -67,8 +82,9 @@ def shingle_digests(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 tokens = shingle_set(text.as_py(), codes, width)
-                prefix = tokens[: prefix_length(len(tokens), similarity)] if len(tokens) else tokens
-                rows.append((doc_id, len(tokens), _set_key(tokens), prefix.view(np.int64)))
+                length, wanted = shared_in_long_prefix(len(tokens), similarity)
+                prefix = tokens[: length if len(tokens) else 0]
+                rows.append((doc_id, len(tokens), _set_key(tokens), wanted, prefix.view(np.int64)))
             yield rows_to_batch(rows, DIGEST_SCHEMA)
 
     return map_arrow(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), digest, DIGEST_SCHEMA)
@@ -216,11 +232,15 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int
     """
     digests = saved(shingle_digests(docs, width, similarity), "shingle-digests")
     some = digests.where("n_shingles > 0")
-    classes = saved(some.groupBy("key").agg(F.min("doc_id").alias("first"), F.first("prefix").alias("prefix")), "shingle-classes")
-    partnered = shared_tokens(classes.select("key", F.explode("prefix").alias("token"))).select("key").distinct()
-    # One document of each set that may have a partner; its text gives the whole set.
-    chosen = saved(partnered.join(classes.select("key", "first"), "key").where("first is not null").select("first").distinct(), "partnered")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("first"), "text").join(chosen, "first", "left_semi")
+    classes = saved(some.groupBy("key").agg(F.min("doc_id").alias("first")), "shingle-classes")
+    # One document of each set stands for it; its text gives the whole set.
+    firsts = some.join(classes.select("key", F.col("first").alias("doc_id")), ["key", "doc_id"])
+    shared = shared_tokens(firsts.select("doc_id", "key", "wanted", F.explode("prefix").alias("token")))
+    partnered = saved(
+        shared.groupBy("key", "doc_id").agg(F.count("*").alias("n"), F.first("wanted").alias("wanted")).where("n >= wanted").select("doc_id").distinct(),
+        "partnered",
+    )
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(partnered, "doc_id", "left_semi")
     sets = saved(shingle_sets(texts, width).where("size > 0").dropDuplicates(["key"]), "shingle-sets")
     lists = saved(candidate_lists(sets, similarity), "candidate-lists")
     stars = star_links(lists, sets, similarity)
