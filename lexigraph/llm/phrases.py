@@ -119,28 +119,62 @@ def phrase_edges(docs: DataFrame) -> DataFrame:
     return map_arrow(docs.select(lang.alias("lang"), F.col("text").cast("string")), count, EDGE_SCHEMA)
 
 
+def _sums(columns: list[np.ndarray], n: np.ndarray) -> list[np.ndarray]:
+    """Distinct rows of sorted columns, with the sum of ``n`` of each as last column."""
+    if not len(n):
+        return [*columns, n]
+    changes = np.zeros(len(n) - 1, bool)
+    for column in columns:
+        changes |= column[1:] != column[:-1]
+    starts = np.r_[0, np.flatnonzero(changes) + 1]
+    return [*(column[starts] for column in columns), np.add.reduceat(n, starts)]
+
+
+def _cut(table: list[np.ndarray], at: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    return [c[:at] for c in table], [c[at:] for c in table]
+
+
+def _appended(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
+    return [np.concatenate(pair) for pair in zip(first, second)]
+
+
 def phrase_graph(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """(a, b, c, n, name): frequent edges (c set), nodes (b set) and words of the graph, and its names.
+    """(a, b, c, n, name): frequent edges (c set), frequent nodes (b set) and words of the graph, and names.
 
-    All counts come from one shuffle of the edges by their first node.
+    Edges are shuffled once, by their first node.  Each task reads them in order, so it
+    holds one edge and one node that may still grow, however many edges a node has.
+    Word counts are still in parts.
     """
-    edges = phrase_edges(docs).repartition("a", "b")
-    none, name = F.lit(0).cast("bigint"), F.lit(None).cast("string")
-    counted = edges.where("name is null")
-    longest = counted.where("c != 0").groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
-    nodes = counted.where("b != 0").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    words = counted.groupBy("a").agg(F.sum("n").alias("n"))
-    names = edges.where("name is not null").groupBy("a", "name").agg(F.sum("n").alias("n"))
-    parts = [
-        longest.where(F.col("n") >= least).select("a", "b", "c", "n", name.alias("name")),
-        nodes.where(F.col("n") >= least).select("a", "b", none.alias("c"), "n", name.alias("name")),
-        words.where(F.col("n") >= least).select("a", none.alias("b"), none.alias("c"), "n", name.alias("name")),
-        names.select("a", none.alias("b"), none.alias("c"), "n", "name"),
-    ]
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.unionByName(part)
-    return saved(whole, "phrase-graph")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.int64)
+        edges, nodes = [none] * 4, [none] * 3
+
+        def results(ended: list[np.ndarray], left: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            frequent = (ended[3] >= least) & (ended[2] != 0)
+            yield from _edge_batches(*(c[frequent] for c in ended), [None] * int(frequent.sum()))
+            a, b, n = left
+            frequent = (n >= least) & (b != 0)
+            zeros = np.zeros(len(n), np.int64)
+            yield from _edge_batches(a[frequent], b[frequent], zeros[frequent], n[frequent], [None] * int(frequent.sum()))
+            a, n = _sums([a], n)
+            yield from _edge_batches(a, zeros[: len(a)], zeros[: len(a)], n, [None] * len(a))
+
+        for batch in batches:
+            named = batch.filter(batch.column("name").is_valid())
+            if named.num_rows:
+                yield named
+            plain = batch.filter(batch.column("name").is_null())
+            edges = _appended(edges, [plain.column(c).to_numpy() for c in "abcn"])
+            ended, edges = _cut(_sums(edges[:3], edges[3]), -1)
+            nodes = _appended(nodes, [ended[0], ended[1], ended[3]])
+            left, nodes = _cut(_sums(nodes[:2], nodes[2]), -1)
+            yield from results(ended, left)
+        nodes = _appended(nodes, [edges[0], edges[1], edges[3]])
+        yield from results(edges, _sums(nodes[:2], nodes[2]))
+
+    ordered = phrase_edges(docs).repartition("a", "b").sortWithinPartitions("a", "b", "c")
+    return saved(map_arrow(ordered, add_up, EDGE_SCHEMA), "phrase-graph")
 
 
 def unary_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -163,7 +197,7 @@ def _score(both: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", (n * n).cast("decimal(31,0)") * million, x * y)
 
 
-def scored_phrases(graph: DataFrame, covered: int = COVERED) -> DataFrame:
+def scored_phrases(graph: DataFrame, least: int = LEAST_COUNT, covered: int = COVERED) -> DataFrame:
     """(a, b, c, f, l, r, score, path_words) of every phrase of two or three words that stands for itself.
 
     ``f`` counts the phrase, ``l`` and ``r`` its two parts at the cut with the lowest
@@ -171,7 +205,8 @@ def scored_phrases(graph: DataFrame, covered: int = COVERED) -> DataFrame:
     """
     edges = graph.where("c != 0").select("a", "b", "c", "n")
     nodes = graph.where("b != 0 and c = 0").select("a", "b", "n")
-    words = graph.where("b = 0 and name is null").select("a", "n")
+    words = graph.where("b = 0 and name is null").groupBy("a").agg(F.sum("n").alias("n"))
+    words = saved(words.where(F.col("n") >= least), "frequent-words")
     paths = saved(unary_paths(nodes, edges), "unary-paths")
 
     def count_of(*names: str, as_: str) -> DataFrame:
@@ -212,13 +247,13 @@ def top_phrases(docs: DataFrame, least: int = LEAST_COUNT, covered: int = COVERE
     have no words; repeated rows count again.  Other columns are ignored.
     """
     graph = phrase_graph(docs, least)
-    names = graph.where("name is not null and a != 0").select(
+    names = graph.where("name is not null and a != 0").select("a", "name").distinct().select(
         F.col("a").alias("code"),
         F.substring_index("name", " ", -1).alias("word"),
         F.expr("left(name, length(name) - length(substring_index(name, ' ', -1)) - 1)").alias("lang"),
     )
     totals = graph.where("name is not null and a = 0").groupBy(F.col("name").alias("lang")).agg(F.sum("n").alias("n"))
-    scored = saved(scored_phrases(graph, covered), "scored-phrases")
+    scored = saved(scored_phrases(graph, least, covered), "scored-phrases")
     found = scored.join(names, scored["a"] == names["code"]).select(*scored.columns, "lang", F.col("word").alias("first"))
     # All phrases that can be among the first ones, before ties are told apart by their words.
     best = [F.desc("score"), F.desc("f")]
