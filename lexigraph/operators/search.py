@@ -8,8 +8,11 @@ fold over each query's tokens then decides which candidates match.  The index is
 read once per batch, not once per term.
 
 The query side of every join is the batch, not the collection.  It is broadcast
-when its row count is within ``BROADCAST_ROWS``; beyond that Spark shuffles both
-sides and adaptive execution splits skewed (very frequent) terms.
+when its size is within ``BROADCAST_ROWS`` and ``BROADCAST_BYTES``; beyond that Spark
+shuffles both sides and adaptive execution splits skewed (very frequent) terms.
+
+Postings with a column ``bucket`` are stored in one folder per term bucket.  Terms are then
+joined by bucket too, so that Spark reads only the folders of the batch's terms.
 """
 
 from __future__ import annotations
@@ -18,16 +21,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.tokens import is_operator, tokens
+from lexigraph.sources.index_store import term_bucket
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS, BROADCAST_BYTES = 1_000_000, 64 << 20
 SNIPPET_WIDTH = 80
 RANKED_HITS = 10
 BM25_K1, BM25_B = 1.2, 0.75
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave the join to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` if its rows and their text are few enough, else leave the join to the planner."""
+    text = F.concat_ws(" ", *[F.col(c).cast("string") for c in df.columns])
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(F.octet_length(text))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
+
+
+def with_terms(post: DataFrame, terms: DataFrame, how: str = "inner") -> DataFrame:
+    """``post`` joined to the query side ``terms`` on the term, and on its bucket if there is one."""
+    if "bucket" not in post.columns:
+        return post.join(bounded_broadcast(terms), "term", how)
+    keyed = terms.withColumn("bucket", term_bucket(F.col("term")))
+    return post.join(bounded_broadcast(keyed), ["bucket", "term"], how).drop("bucket")
 
 
 def query_tokens(queries: DataFrame) -> DataFrame:
@@ -69,13 +83,12 @@ def query_terms(queries: DataFrame) -> DataFrame:
 def lookup(post: DataFrame, queries: DataFrame) -> DataFrame:
     """(term, doc_id, tf): the postings of every distinct term named in the batch."""
     terms = query_terms(queries).select("term").distinct()
-    return post.join(bounded_broadcast(terms), "term", "left_semi").select("term", "doc_id", "tf")
+    return with_terms(post, terms, "left_semi").select("term", "doc_id", "tf")
 
 
 def _matches(post: DataFrame, queries: DataFrame) -> DataFrame:
     """(query_id, doc_id, term) for each query term found in a line."""
-    qt = bounded_broadcast(query_terms(queries))
-    return post.select("term", "doc_id").join(qt, "term")
+    return with_terms(post, query_terms(queries)).select("query_id", "doc_id", "term")
 
 
 def match_all(post: DataFrame, queries: DataFrame) -> DataFrame:
@@ -151,7 +164,7 @@ def ranked_hits(post: DataFrame, queries: DataFrame, corpus: DataFrame, k: int =
     total = lengths.agg(F.count(F.lit(1)).alias("lines"), F.avg("size").alias("average")).first()
     valid = valid_queries(queries)
     terms = query_terms(valid)
-    found = post.join(bounded_broadcast(terms.select("term").distinct()), "term", "left_semi")
+    found = with_terms(post, terms.select("term").distinct(), "left_semi")
     df = found.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     rarity = F.log(1 + (total["lines"] - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weighed = bounded_broadcast(terms.join(df, "term").select("query_id", "term", rarity.alias("rarity")))

@@ -1,7 +1,7 @@
 """Retrieval jobs: the batch of postfix Boolean queries against the stored indexes.
 
-The flat postings are built once and stored sorted by term; every search reads
-the whole stored index (all parts).  ``search_packed`` reads the packed index and
+The flat postings are built once and stored by term bucket; every search reads the
+buckets of its terms.  ``search_packed`` reads the packed index and
 ``search_wide_rows`` the bucketed term table instead; all three give the same hits.
 """
 
@@ -14,6 +14,7 @@ from lexigraph.operators import index, search
 from lexigraph.plans.common import materialize, numbered, output_parts
 from lexigraph.plans.index_jobs import POSTINGS_SQL, saved_packed_index, term_table_name
 from lexigraph.plans.text_jobs import TOKENS_SQL
+from lexigraph.plans.timeline_jobs import TWEETS_FROM_TSV_SQL
 from lexigraph.session import new_run_dir
 from lexigraph.sources import index_store, text_files
 from lexigraph.sources.tables import bool_queries, spread, text_lines
@@ -83,6 +84,12 @@ SELECT ev.query_id, ev.doc_id FROM ev JOIN vq ON vq.query_id = ev.query_id
 WHERE ev.i = len(vq.tk) + 1 AND ev.st[1]
 """
 
+# Tweets as the lines to search, each seq once.
+TWEET_ALERTS_SQL = rf"""
+WITH text_lines AS MATERIALIZED (SELECT DISTINCT seq AS doc_id, text FROM ({TWEETS_FROM_TSV_SQL}))
+SELECT query_id, doc_id AS seq FROM ({SEARCH_BATCH_SQL})
+"""
+
 SEARCH_PACKED_SQL = SEARCH_BATCH_SQL
 SEARCH_WIDE_ROWS_SQL = SEARCH_BATCH_SQL
 
@@ -127,10 +134,9 @@ FROM ({QUERY_VALIDATION_SQL}) v LEFT JOIN h ON h.query_id = v.query_id
 
 
 def stored_postings(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    """Build the flat postings, store them sorted by term under ``run_dir``, read every part."""
+    """Build the flat postings, store them by term bucket under ``run_dir``, and open the store."""
     out = f"{run_dir}/postings"
-    post = index.postings(spread(text_lines(spark, data_dir)))
-    index_store.write_sorted_index(post, out, output_parts(spark), ("term", "doc_id"))
+    index_store.write_bucketed_postings(index.postings(spread(text_lines(spark, data_dir))), out)
     return index_store.read_index(spark, out)
 
 

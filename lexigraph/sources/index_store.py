@@ -3,6 +3,8 @@
 * The sorted index is range-partitioned on ``term`` and sorted within each file, so
   every file and row group covers a narrow term range; Parquet min/max statistics
   then let an equality or IN filter on ``term`` skip everything else.
+* Bucketed postings are partitioned into folders by a hash of the term.  A join with
+  query terms on (bucket, term) lets Spark skip the folders of all other terms.
 * The term table is a catalog table bucketed and sorted by ``term``; a lookup by
   term reads only the matching bucket.  Loading drops and recreates the table
   over a new folder, so no load deletes files.
@@ -12,11 +14,30 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexigraph.sources.named_tables import release_name
 
 
+#: Folders of a bucketed index.  A lookup of few terms reads about as many of them.
+TERM_BUCKETS = 32
+
+
+def term_bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(TERM_BUCKETS)).cast("int")
+
+
+def write_bucketed_postings(post: DataFrame, path: str) -> None:
+    """Write postings in one folder per term bucket, each file sorted by term and doc_id.
+
+    Postings of a frequent term spread over many files of their bucket.
+    """
+    keyed = post.withColumn("bucket", term_bucket(F.col("term")))
+    order = ["bucket", "term", "doc_id"]
+    keyed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
+
+
 def write_sorted_index(df: DataFrame, path: str, parts: int = 8, keys: tuple[str, ...] = ("term",), mode: str = "errorifexists") -> None:
     """Write ``df`` to ``path`` in ``parts`` Parquet files, ordered and partitioned by ``keys``.
 

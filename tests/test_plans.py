@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lexigraph.operators import counting, index, timeline
+from lexigraph.operators import counting, index, search, timeline
 from lexigraph.plans import association_jobs, graph_jobs, index_jobs, search_jobs, text_jobs, timeline_jobs
 from lexigraph.sources import index_store
 from lexigraph.sources.tables import text_lines
@@ -64,6 +64,16 @@ def test_term_filter_reaches_the_index_scan(spark, small_dir, tmp_path):
     assert "PushedFilters: [In(term, [and,the])]" in plan
 
 
+@pytest.mark.parametrize("find", [search.lookup, search.search], ids=["lookup", "search"])
+def test_query_terms_prune_the_folders_of_the_index(spark, small_dir, tmp_path, find):
+    path = str(tmp_path / "postings")
+    index_store.write_bucketed_postings(index.postings(text_lines(spark, small_dir)), path)
+    queries = spark.createDataFrame([(1, "the and AND")], "query_id bigint, query string")
+    found = find(index_store.read_index(spark, path), queries)
+    assert found.count() > 0
+    assert "PartitionFilters: [isnotnull(bucket" in executed(found) and "dynamicpruning" in executed(found)
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     df = counting.word_count(text_lines(spark, small_dir))
     plan = executed(df)
