@@ -4,8 +4,8 @@ Every run of ``window`` consecutive words of a benchmark item counts, and so doe
 shorter item as a whole.  The index stores where the benchmark's telling words stand in
 the corpus: for each run its two rarest words, by their counts over all documents.
 Shifted by the word's place in the item, postings of one passage agree on where the item
-would begin.  Documents in which two postings agree are compared word by word.  Postings
-that nearly agree are reported as proximity matches.
+would begin.  Documents in which two postings agree are compared word by word; only their
+texts are shuffled.  Postings that nearly agree are reported as proximity matches.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.llm.columns import word_line
+from lexigraph.llm.columns import word_count, word_line
 from lexigraph.llm.saving import saved
 
 WINDOW = 10
@@ -69,44 +69,51 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def phrase_candidates(postings: DataFrame, telling: DataFrame, phrases: DataFrame, slack: int = SLACK) -> DataFrame:
-    """(doc_id, phrases, n_near): where phrases may begin in a document, and proximity matches."""
+    """(doc_id, phrase, begins, near): where a phrase may begin in a document, and whether it nearly occurs."""
     begins = postings.join(telling, "term").groupBy("doc_id", "phrase").agg(
         F.array_sort(F.collect_set(F.struct((F.col("at") - F.col("place")).alias("begin"), "place"))).alias("met")
     )
-    joined = begins.join(phrases, "phrase")
+    joined = begins.join(phrases.select("phrase", F.size("words").alias("n_words")), "phrase")
 
     def agree(x: Column, i: Column) -> Column:
-        return (F.size("words") == 1) | ((i > 0) & (F.get("met", i - 1)["begin"] == x["begin"]))
+        return (F.col("n_words") == 1) | ((i > 0) & (F.get("met", i - 1)["begin"] == x["begin"]))
 
     near = F.exists(
         F.zip_with("met", F.slice("met", 2, F.greatest(F.size("met") - 1, F.lit(0))), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
         lambda p: F.coalesce((p["b"]["begin"] - p["a"]["begin"] <= slack) & (p["a"]["place"] != p["b"]["place"]), F.lit(False)),
     )
     starts = F.array_distinct(F.transform(F.filter("met", agree), lambda x: x["begin"]))
-    found = joined.select("doc_id", "words", "item_ids", starts.alias("begins"), near.cast("int").alias("near"))
-    return (
-        found.where("size(begins) > 0 or near = 1")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.when(F.size("begins") > 0, F.struct("words", "item_ids", "begins"))).alias("phrases"),
-            F.sum("near").cast("bigint").alias("n_near"),
-        )
-    )
+    found = joined.select("doc_id", "phrase", starts.alias("begins"), near.cast("int").alias("near"))
+    return found.where("size(begins) > 0 or near = 1")
 
 
-def _runs(words: Column, phrase: Column, window: int) -> Column:
+def _runs(words: Column, phrase: Column, begins: Column, window: int) -> Column:
     """First and last word of every run of the phrase that the document holds at a candidate start."""
-    width = F.least(F.lit(window), F.size(phrase["words"]))
+    width = F.least(F.lit(window), F.size(phrase))
 
     def at(begin: Column) -> Column:
         offsets = F.filter(
-            F.sequence(F.lit(0), F.size(phrase["words"]) - width),
-            lambda k: (begin + k >= 0)
-            & (F.slice(words, F.greatest(begin + k, F.lit(0)) + 1, width) == F.slice(phrase["words"], k + 1, width)),
+            F.sequence(F.lit(0), F.size(phrase) - width),
+            lambda k: (begin + k >= 0) & (F.slice(words, F.greatest(begin + k, F.lit(0)) + 1, width) == F.slice(phrase, k + 1, width)),
         )
         return F.transform(offsets, lambda k: F.struct((begin + k).alias("first"), (begin + k + width - 1).alias("last")))
 
-    return F.flatten(F.transform(phrase["begins"], at))
+    return F.flatten(F.transform(begins, at))
+
+
+def checked_texts(docs: DataFrame, found: DataFrame, phrases: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(_id, _text, n_hit, item_ids) of every candidate text that holds a run; ``_text`` is its hash."""
+    exact = found.where("size(begins) > 0").select(F.col("doc_id").alias("_id"), "phrase", "begins")
+    ids = saved(exact.select("_id").distinct(), "candidate-ids")
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    texts = texts.select("doc_id", F.xxhash64("text").alias("_text"), _words(F.col("text")).alias("_words"))
+    met = texts.join(exact, F.col("doc_id").eqNullSafe(F.col("_id"))).join(phrases, "phrase")
+    runs = met.select("_id", "_text", "item_ids", _runs(F.col("_words"), F.col("words"), F.col("begins"), window).alias("runs"))
+    covered = F.flatten(F.transform(F.flatten(F.collect_list("runs")), lambda r: F.sequence(r["first"], r["last"])))
+    return runs.where("size(runs) > 0").groupBy("_id", "_text").agg(
+        F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+    )
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -116,32 +123,28 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
     words, or inside a whole item with fewer words.  item_ids are the distinct ids, as
     sorted strings, of items with such a run; a null id has no string and is left out.
     n_near counts item texts with a proximity match, exact ones included.  Null and empty
-    texts have no words.  Repeated rows come back repeated; columns of ``docs`` with the
-    names of new ones are replaced.
+    texts have no words.  Repeated rows come back repeated; different texts under one id
+    are checked each, and only their proximity matches are counted together.  Columns of
+    ``docs`` with the names of new ones are replaced.
     """
     phrases = saved(benchmark_phrases(items), "benchmark-phrases")
     telling = saved(telling_words(docs, phrases, window), "telling-words")
     terms = saved(telling.select("term").distinct(), "index-terms")
     postings = saved(positional_index(docs, terms), "positional-index")
     found = saved(phrase_candidates(postings, telling, phrases), "phrase-candidates")
+    hits = saved(checked_texts(docs, found, phrases, window), "benchmark-texts")
+    near = saved(found.groupBy(F.col("doc_id").alias("_near_id")).agg(F.sum("near").cast("bigint").alias("n_near")), "near-phrases")
     added = ["n_words", "n_hit", "item_ids", "n_near"]
     kept = [c for c in docs.columns if c not in added]
-    renamed = found.select(F.col("doc_id").alias("_doc_id"), F.col("phrases").alias("_phrases"), "n_near")
-    words = (
-        docs.select(*kept)
-        .join(renamed, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
-        .withColumn("_words", _words(F.col("text")))
-    )
-    runs = F.transform("_phrases", lambda p: F.struct(p["item_ids"].alias("item_ids"), _runs(F.col("_words"), p, window).alias("runs")))
-    checked = words.select(
-        *kept, "n_near", F.size("_words").cast("bigint").alias("n_words"), F.filter(runs, lambda p: F.size(p["runs"]) > 0).alias("_met")
-    )
-    covered = F.flatten(F.transform("_met", lambda p: F.flatten(F.transform(p["runs"], lambda r: F.sequence(r["first"], r["last"])))))
-    ids = F.array_sort(F.array_distinct(F.flatten(F.transform("_met", lambda p: p["item_ids"]))))
-    return checked.select(
-        *kept,
-        "n_words",
-        F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("bigint").alias("n_hit"),
-        F.coalesce(ids, F.expr("array()").cast("array<string>")).alias("item_ids"),
-        F.coalesce("n_near", F.lit(0)).alias("n_near"),
+    rows = docs.select(*kept, word_count(word_line(F.col("text"))).alias("n_words"), F.xxhash64("text").alias("_hash"))
+    return (
+        rows.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text")), "left")
+        .join(near, F.col("doc_id").eqNullSafe(F.col("_near_id")), "left")
+        .select(
+            *kept,
+            "n_words",
+            F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
+            F.coalesce("item_ids", F.expr("array()").cast("array<string>")).alias("item_ids"),
+            F.coalesce("n_near", F.lit(0)).alias("n_near"),
+        )
     )
