@@ -6,7 +6,9 @@ before costs one dictionary lookup.  The words a batch of texts needs for the fi
 time go to the tokenizer together.  Every result equals the tokenizer's own ids for
 the whole text; texts whose white space is unusual are given to it whole.
 
-Strings that look like special tokens are ordinary text here.
+Control strings of the tokenizer, such as ``<|endoftext|>``, become control tokens, as the
+tokenizer itself does it.  With ``plain_controls`` they are ordinary text, so that no document
+can forge the end of another one.
 """
 
 from __future__ import annotations
@@ -41,10 +43,12 @@ class TextEncoder:
     separates words and letter case is ignored.
     """
 
-    def __init__(self, path: str, keeps_space: bool):
+    def __init__(self, path: str, keeps_space: bool, plain_controls: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_controls
+        controls = self.tokenizer.get_added_tokens_decoder().values()
+        self.controls = [] if plain_controls else [token.content for token in controls]
         self.keeps_space = keeps_space
         self.table: dict[str, bytes] = {}
 
@@ -53,6 +57,8 @@ class TextEncoder:
 
     def _words(self, text: str) -> list[str] | None:
         """The independent words of a text, or None when it must be encoded whole."""
+        if any(control in text for control in self.controls):
+            return None
         if self.keeps_space:
             if _TIGHT_SPACE.search(text):
                 return None
@@ -109,6 +115,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str, keeps_space: bool) -> TextEncoder:
+def text_encoder(path: str, keeps_space: bool, plain_controls: bool = False) -> TextEncoder:
     """The encoder of a tokenizer file, shared by all tasks of one Python worker."""
-    return TextEncoder(path, keeps_space)
+    return TextEncoder(path, keeps_space, plain_controls)

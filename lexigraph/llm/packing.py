@@ -31,17 +31,17 @@ from lexigraph.llm.encoding import text_encoder
 from lexigraph.session import checkpointed
 
 CAPACITY = 2048
-#: Rounds of the multiplicative-weights solver.
-ROUNDS = 250
-#: Share of a length's demand that one round may cover, and the weight lost for it.
-STEP, LEARNING_RATE = 0.25, 0.3
+#: Weight that a length loses, as an exponent, when all its pieces are covered.
+LEARNING_RATE = 0.3
 #: Independent number ranges per length, so that no task numbers all pieces of one length.
 RANK_BUCKETS = 64
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = CAPACITY, plain_controls: bool = False
+) -> DataFrame:
     """Token pieces of every document: its ids, then ``end_id``, cut only beyond ``capacity``.
 
     A document of more than ``capacity`` tokens is cut so that every piece but the
@@ -50,7 +50,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_path, keeps_space=True)
+        encoder = text_encoder(tokenizer_path, True, plain_controls)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
@@ -66,8 +66,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity
     return map_arrow(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), cut, PIECE_SCHEMA)
 
 
-def best_configuration(weights: np.ndarray, lengths: np.ndarray, capacity: int) -> dict[int, int]:
-    """The multiset of lengths of greatest total weight that fits: an unbounded knapsack."""
+def knapsack_table(weights: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """For every room, which length to take first for the greatest total weight; -1 for none."""
     value = np.zeros(capacity + 1)
     pick = np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
@@ -77,35 +77,48 @@ def best_configuration(weights: np.ndarray, lengths: np.ndarray, capacity: int)
             gains = value[room - lengths[:k]] + weights[:k]
             best = int(gains.argmax())
             value[room], pick[room] = gains[best], best
+    return pick
+
+
+def configuration_with(first: int, pick: np.ndarray, lengths: np.ndarray) -> dict[int, int]:
+    """The best configuration that holds the length number ``first``, as counts by length number."""
     config: dict[int, int] = defaultdict(int)
-    room = capacity
+    config[first] = 1
+    room = len(pick) - 1 - int(lengths[first])
     while room and pick[room] >= 0:
-        length = int(lengths[pick[room]])
-        config[length] += 1
-        room -= length
-    return dict(config)
+        best = int(pick[room])
+        config[best] += 1
+        room -= int(lengths[best])
+    return config
+
 
+def fractional_cover(histogram: dict[int, int], prices: dict[int, float], capacity: int) -> list[tuple[dict[int, int], float]]:
+    """Configurations and how often to use each, so that they cover the histogram exactly.
 
-def fractional_cover(
-    histogram: dict[int, int], prices: dict[int, float], capacity: int, rounds: int = ROUNDS
-) -> list[tuple[dict[int, int], float]]:
-    """Configurations and how often to use each, found by multiplicative weights from given prices."""
+    Multiplicative weights start from the given prices.  One knapsack table gives the best
+    configuration around every length that is still open.  Each is used until one of its
+    lengths is covered, so every table covers at least one length and most cover many.
+    """
     lengths = np.array(sorted(histogram))
     demand = np.array([histogram[x] for x in lengths], float)
-    covered, weights = np.zeros(len(lengths)), np.array([prices[x] for x in lengths])
-    at = {int(x): i for i, x in enumerate(lengths)}
+    left, weights = demand.copy(), np.array([prices[x] for x in lengths])
     found = []
-    for _ in range(rounds):
-        open_ = covered < demand
-        if not open_.any():
-            break
-        config = best_configuration(weights[open_], lengths[open_], capacity)
-        index = np.array([at[x] for x in config])
-        count = np.array(list(config.values()), float)
-        times = min(float((STEP * demand[index] / count).min()), float(((demand - covered)[index] / count).max()))
-        covered[index] += times * count
-        weights[index] *= np.exp(-LEARNING_RATE * times * count / demand[index])
-        found.append((config, times))
+    while (open_ := np.flatnonzero(left)).size:
+        pick = knapsack_table(weights[open_], lengths[open_], capacity)
+        before = left[open_]
+        now = before.copy()
+        for number in range(len(open_) - 1, -1, -1):
+            if not now[number]:
+                continue
+            config = configuration_with(number, pick, lengths[open_])
+            times, scarce = min((now[i] / n, i) for i, n in config.items())
+            if times:
+                for i, n in config.items():
+                    now[i] = max(now[i] - times * n, 0.0)
+                now[scarce] = 0.0
+                found.append(({int(lengths[open_[i]]): n for i, n in config.items()}, float(times)))
+        left[open_] = now
+        weights[open_] *= np.exp(-LEARNING_RATE * (before - now) / demand[open_])
     return found
 
 
@@ -231,6 +244,9 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = CAPACITY) -> DataFr
     return ranked.mapInPandas(place, f"{schema}, sequence_id bigint, offset bigint")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Tokenize all documents and pack them: one row per piece with its sequence and offset."""
-    return pack(token_pieces(docs, tokenizer_path), ["doc_id", "piece", "ids_crc32"])
+def pack_documents(docs: DataFrame, tokenizer_path: str, plain_controls: bool = False) -> DataFrame:
+    """Tokenize all documents and pack them: one row per piece with its sequence and offset.
+
+    With ``plain_controls``, control strings of the tokenizer are ordinary text in documents.
+    """
+    return pack(token_pieces(docs, tokenizer_path, plain_controls=plain_controls), ["doc_id", "piece", "ids_crc32"])

@@ -8,7 +8,9 @@ import zlib
 from array import array
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from lexigraph.llm import encoding, packing, token_files
 from lexigraph.session import new_run_dir
@@ -26,8 +28,24 @@ def tokenizer(name: str) -> str:
 def test_encoding_equals_the_tokenizer(name, keeps_space):
     rng = random.Random(1)
     texts = ["".join(rng.choices(PARTS, k=rng.randrange(14))) for _ in range(5000)]
-    encoder = encoding.TextEncoder(tokenizer(name), keeps_space)
-    assert list(encoder.encode([*texts, None])) == [*map(encoder.whole, texts), b""]
+    untouched = Tokenizer.from_file(tokenizer(name))
+    want = [array("I", untouched.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+    assert list(encoding.TextEncoder(tokenizer(name), keeps_space).encode([*texts, None])) == [*want, b""]
+    plain = encoding.TextEncoder(tokenizer(name), keeps_space, plain_controls=True)
+    got = list(plain.encode(texts))
+    assert got == [*map(plain.whole, texts)]
+    assert all((a == b) == ("<|endoftext|>" not in text) for a, b, text in zip(got, want, texts))
+
+
+def test_the_linear_program_covers_every_length():
+    lengths = np.clip(np.random.default_rng(1).lognormal(5.5, 1, 20_000).astype(int), 1, packing.CAPACITY)
+    histogram = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
+    covered = defaultdict(float)
+    for config, times in packing.fractional_cover(histogram, {x: float(x) for x in histogram}, packing.CAPACITY):
+        assert sum(x * n for x, n in config.items()) <= packing.CAPACITY
+        for x, n in config.items():
+            covered[x] += times * n
+    assert covered == pytest.approx(histogram)
 
 
 @pytest.mark.parametrize("lengths", [[], [5], [2048, 2048], [3] * 10, [700] * 1000 + [650] * 1000 + [690] * 999])
