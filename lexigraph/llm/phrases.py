@@ -143,7 +143,7 @@ def phrase_graph(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     Edges are shuffled once, by their first node.  Each task reads them in order, so it
     holds one edge and one node that may still grow, however many edges a node has.
-    Word counts are still in parts.
+    Only word counts and names come in parts from many tasks; they are added up last.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +174,8 @@ def phrase_graph(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         yield from results(edges, _sums(nodes[:2], nodes[2]))
 
     ordered = phrase_edges(docs).repartition("a", "b").sortWithinPartitions("a", "b", "c")
-    return saved(map_arrow(ordered, add_up, EDGE_SCHEMA), "phrase-graph")
+    whole = map_arrow(ordered, add_up, EDGE_SCHEMA).groupBy("a", "b", "c", "name").agg(F.sum("n").alias("n"))
+    return saved(whole.where(F.col("name").isNotNull() | (F.col("n") >= least)), "phrase-graph")
 
 
 def unary_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -197,7 +198,7 @@ def _score(both: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", (n * n).cast("decimal(31,0)") * million, x * y)
 
 
-def scored_phrases(graph: DataFrame, least: int = LEAST_COUNT, covered: int = COVERED) -> DataFrame:
+def scored_phrases(graph: DataFrame, covered: int = COVERED) -> DataFrame:
     """(a, b, c, f, l, r, score, path_words) of every phrase of two or three words that stands for itself.
 
     ``f`` counts the phrase, ``l`` and ``r`` its two parts at the cut with the lowest
@@ -205,8 +206,7 @@ def scored_phrases(graph: DataFrame, least: int = LEAST_COUNT, covered: int = CO
     """
     edges = graph.where("c != 0").select("a", "b", "c", "n")
     nodes = graph.where("b != 0 and c = 0").select("a", "b", "n")
-    words = graph.where("b = 0 and name is null").groupBy("a").agg(F.sum("n").alias("n"))
-    words = saved(words.where(F.col("n") >= least), "frequent-words")
+    words = graph.where("b = 0 and name is null").select("a", "n")
     paths = saved(unary_paths(nodes, edges), "unary-paths")
 
     def count_of(*names: str, as_: str) -> DataFrame:
@@ -247,13 +247,13 @@ def top_phrases(docs: DataFrame, least: int = LEAST_COUNT, covered: int = COVERE
     have no words; repeated rows count again.  Other columns are ignored.
     """
     graph = phrase_graph(docs, least)
-    names = graph.where("name is not null and a != 0").select("a", "name").distinct().select(
+    names = graph.where("name is not null and a != 0").select(
         F.col("a").alias("code"),
         F.substring_index("name", " ", -1).alias("word"),
         F.expr("left(name, length(name) - length(substring_index(name, ' ', -1)) - 1)").alias("lang"),
     )
-    totals = graph.where("name is not null and a = 0").groupBy(F.col("name").alias("lang")).agg(F.sum("n").alias("n"))
-    scored = saved(scored_phrases(graph, least, covered), "scored-phrases")
+    totals = graph.where("name is not null and a = 0").select(F.col("name").alias("lang"), "n")
+    scored = saved(scored_phrases(graph, covered), "scored-phrases")
     found = scored.join(names, scored["a"] == names["code"]).select(*scored.columns, "lang", F.col("word").alias("first"))
     # All phrases that can be among the first ones, before ties are told apart by their words.
     best = [F.desc("score"), F.desc("f")]
