@@ -3,6 +3,10 @@
 Each stage gets the documents that the stage before it kept, in the columns of the table
 ``documents``, and the folder of the other tables.  Only the last stage returns something
 else: the pieces of the documents with their places in the training sequences.
+
+Documents are told apart by all their columns, so different texts under one id, or without
+an id, are judged each.  Rows that are equal in every column are copies of one document.
+An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,21 +20,28 @@ from lexigraph.llm.saving import saved
 from lexigraph.sources.tables import read_table
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``chosen``; a null id matches a null id."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column _row that tells rows with different contents apart."""
+    # Nulls leave the hash as it is, so their places are hashed too.
+    return docs.withColumn("_row", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that fail the quality rules or stand out from their language and source."""
-    return _only(docs, quality.quality_verdicts(docs).where("kept"))
+    rows = _with_row_key(docs)
+    verdicts = quality.quality_verdicts(rows.withColumn("doc_id", F.col("_row")))
+    good = verdicts.where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(good, "_row", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return _only(docs, groups.where("doc_id <=> component_id")).dropDuplicates(["doc_id"])
+    """Of each group of near-duplicates, keep the document with the smallest id; null ids come last."""
+    rows = _with_row_key(docs)
+    groups = simhash.near_duplicates(rows.withColumn("doc_id", F.col("_row")))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    chosen = saved(members.groupBy("component_id").agg(first).select("first._row"), "group-firsts")
+    return rows.join(chosen, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +59,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), plain_controls=True)
 
 
 STAGES = [
