@@ -109,22 +109,36 @@ def gap_encode(post: DataFrame, block_bits: int = GAP_BLOCK_BITS) -> DataFrame:
     )
 
 
-def unpack_index(packed: DataFrame) -> DataFrame:
-    """(term, doc_id, tf) restored from packed arrays by a running sum of the gaps."""
-    cells = packed.select(
-        "term",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.greatest(F.element_at("packed", 1).cast("int") - 1, F.lit(0))),
-                lambda k: F.struct(
-                    F.try_element_at("packed", k * 2 + 2).alias("gap"),
-                    F.try_element_at("packed", k * 2 + 3).alias("tf"),
-                ),
-            )
-        ).alias("k", "c"),
-    ).where(F.col("c.gap").isNotNull())
-    running = Window.partitionBy("term").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return cells.select("term", F.sum("c.gap").over(running).alias("doc_id"), F.col("c.tf").alias("tf"))
+# Postings of one packed list that are summed up together when it is unpacked.
+UNPACK_BLOCK = 4096
+
+
+def unpack_index(packed: DataFrame, block: int = UNPACK_BLOCK) -> DataFrame:
+    """(term, doc_id, tf) restored from packed arrays by a running sum of the gaps.
+
+    Each list is cut into blocks of postings that know the doc_id before them, so the
+    running sums of a very frequent term are spread over many tasks.
+    """
+    empty = F.array().cast("array<struct<before:bigint,cells:array<bigint>>>")
+
+    def cut(state: F.Column, first: F.Column) -> F.Column:
+        cells = F.slice("packed", first * 2 + 2, 2 * block)
+        gaps = F.filter(cells, lambda _, i: i % 2 == 0)
+        last = F.aggregate(gaps, state["last"], lambda total, gap: total + gap)
+        here = F.struct(state["last"].alias("before"), cells.alias("cells"))
+        return F.struct(last.alias("last"), F.concat(state["blocks"], F.array(here)).alias("blocks"))
+
+    listed = packed.where(F.element_at("packed", 1) > 0)
+    firsts = F.sequence(F.lit(0), F.element_at("packed", 1).cast("int") - 1, F.lit(block))
+    start = F.struct(F.lit(0).cast("bigint").alias("last"), empty.alias("blocks"))
+    blocks = listed.select("term", F.posexplode(F.aggregate(firsts, start, cut, lambda state: state["blocks"])).alias("_block", "b"))
+    pairs = F.transform(
+        F.sequence(F.lit(1), F.size("b.cells"), F.lit(2)),
+        lambda k: F.struct(F.element_at("b.cells", k).alias("gap"), F.element_at("b.cells", k + 1).alias("tf")),
+    )
+    cells = blocks.select("term", "_block", "b.before", F.posexplode(pairs).alias("k", "c"))
+    running = Window.partitionBy("term", "_block").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return cells.select("term", (F.col("before") + F.sum("c.gap").over(running)).alias("doc_id"), F.col("c.tf").alias("tf"))
 
 
 def _vint_bytes(v: F.Column) -> F.Column:

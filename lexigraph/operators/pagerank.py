@@ -27,12 +27,12 @@ Physical plan of an iteration:
 
 from __future__ import annotations
 
-import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.ids import decimal_id
@@ -238,62 +238,71 @@ def step(ranks: DataFrame, sources: DataFrame, graph: PreparedGraph, alpha: floa
     ).where(is_source | (F.col("rank") > 0))
 
 
-def snapshot_path(base: str, iteration: int) -> str:
-    return f"{base}/iteration={iteration:04d}"
+FINISHED_SCHEMA = "iteration int, run_id bigint, attempt string"
 
 
 class SnapshotExistsError(RuntimeError):
     """Raised when an iteration of a run would be written a second time."""
 
 
-def saved_runs(spark: SparkSession, base: str, iteration: int) -> set[int]:
-    """Run ids that already have a snapshot of ``iteration`` (from the file listing only)."""
+def finished_snapshots(spark: SparkSession, base: str, iteration: int | None = None) -> list[Row]:
+    """(iteration, run_id, attempt) of every finished snapshot: one small row per run and iteration."""
     try:
-        files = spark.read.parquet(snapshot_path(base, iteration)).inputFiles()
+        rows = spark.read.schema(FINISHED_SCHEMA).parquet(f"{base}/finished").collect()
     except AnalysisException:
-        return set()
-    found = (re.search(r"/run_id=(-?[0-9]+)/", f) for f in files)
-    return {int(m.group(1)) for m in found if m}
+        # Nothing has been finished yet.
+        rows = []
+    return [r for r in rows if iteration is None or r.iteration == iteration]
+
+
+def saved_runs(spark: SparkSession, base: str, iteration: int) -> set[int]:
+    """Run ids that have a finished snapshot of ``iteration``."""
+    return {r.run_id for r in finished_snapshots(spark, base, iteration)}
 
 
-def save_ranks(state: DataFrame, base: str, iteration: int, run_ids: list[int] | None = None) -> None:
-    """Add the state of iteration ``iteration``, one folder per run.
+def save_ranks(state: DataFrame, base: str, iteration: int, run_ids: list[int]) -> None:
+    """Save the state of ``run_ids`` after iteration ``iteration``.
 
-    A snapshot is never replaced: if any of ``run_ids`` already has this iteration,
-    :class:`SnapshotExistsError` is raised, so a resumed run repeats no iteration and
-    no saved file is ever deleted.  The write commits as a whole or not at all.
+    A snapshot counts only once a marker names it, and the marker is written last, in one
+    file.  What a stopped attempt left behind is never read.  A snapshot is never replaced:
+    if any of ``run_ids`` already has this iteration, :class:`SnapshotExistsError` is
+    raised, so a resumed run repeats no iteration and no saved file is ever deleted.
     """
-    if run_ids:
-        clash = saved_runs(state.sparkSession, base, iteration) & set(run_ids)
-        if clash:
-            raise SnapshotExistsError(f"iteration {iteration} is already saved for runs {sorted(clash)}")
+    spark = state.sparkSession
+    clash = saved_runs(spark, base, iteration) & set(run_ids)
+    if clash:
+        raise SnapshotExistsError(f"iteration {iteration} is already saved for runs {sorted(clash)}")
+    attempt = uuid.uuid4().hex
+    # As many files as tasks in all, not for each run.
+    salts = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // max(len(run_ids), 1), 1)
     (
-        state.select("run_id", "source", "id", "rank", "missing")
-        .write.mode("append")
-        .partitionBy("run_id")
-        .parquet(snapshot_path(base, iteration))
+        state.select("run_id", "source", "id", "rank", "missing", F.lit(iteration).alias("iteration"))
+        .repartition("run_id", F.pmod(F.hash("id"), F.lit(salts)))
+        .write.partitionBy("iteration", "run_id")
+        .parquet(f"{base}/ranks/attempt={attempt}")
     )
+    done = spark.createDataFrame([(iteration, run, attempt) for run in run_ids], FINISHED_SCHEMA)
+    done.coalesce(1).write.mode("append").parquet(f"{base}/finished")
+
+
+def _read_snapshots(spark: SparkSession, base: str, finished: list[Row]) -> DataFrame:
+    """(iteration, run_id, source, id, rank, missing) of the given snapshots."""
+    schema = "source bigint, id bigint, rank double, missing double, attempt string, iteration int, run_id bigint"
+    paths = sorted({f"{base}/ranks/attempt={r.attempt}" for r in finished})
+    found = spark.read.schema(schema).option("basePath", f"{base}/ranks").parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return found.select("iteration", "run_id", "source", "id", "rank", "missing")
 
 
 def load_ranks(spark: SparkSession, base: str, iteration: int, run_ids: list[int] | None = None) -> DataFrame:
     """(run_id, source, id, rank, missing) of iteration ``iteration``, optionally for some runs."""
-    df = spark.read.parquet(snapshot_path(base, iteration))
-    if run_ids is not None:
-        df = df.where(F.col("run_id").isin(run_ids))
-    return df.select(F.col("run_id").cast("bigint").alias("run_id"), "source", "id", "rank", "missing")
+    finished = [r for r in finished_snapshots(spark, base, iteration) if run_ids is None or r.run_id in run_ids]
+    df = _read_snapshots(spark, base, finished).drop("iteration")
+    return df if run_ids is None else df.where(F.col("run_id").isin(run_ids))
 
 
 def load_history(spark: SparkSession, base: str) -> DataFrame:
-    """Every snapshot under ``base``: (iteration, run_id, source, id, rank, missing)."""
-    df = spark.read.parquet(base)
-    return df.select(
-        F.col("iteration").cast("int").alias("iteration"),
-        F.col("run_id").cast("bigint").alias("run_id"),
-        "source",
-        "id",
-        "rank",
-        "missing",
-    )
+    """Every finished snapshot under ``base``: (iteration, run_id, source, id, rank, missing)."""
+    return _read_snapshots(spark, base, finished_snapshots(spark, base))
 
 
 def personalized_pagerank(
@@ -477,9 +486,10 @@ def iteration_stats(history: DataFrame, sources: DataFrame, graph: PreparedGraph
 def log_mass(ranks: DataFrame, graph: PreparedGraph) -> DataFrame:
     """(run_id, source, id, log_mass): ln m(v), summed in log space so it stays finite.
 
-    Each message is ln r(u) - ln outdeg(u); per node, log-sum-exp subtracts the group
-    maximum before exponentiating, so however small the terms are, the largest one
-    contributes exp(0) = 1 and the sum never underflows to zero.
+    Each message is x = ln r(u) - ln outdeg(u).  Messages with the same whole part k are
+    summed as exp(x - k), which neither under- nor overflows and merges before the
+    shuffle.  A node then has one partial sum per whole part, at most some 750 for
+    doubles, and they are added relative to the largest one.
     """
     msgs = (
         fan_out(ranks.where(F.col("rank") > 0).select("run_id", "source", F.col("id").alias("src"), "rank"), graph)
@@ -487,12 +497,11 @@ def log_mass(ranks: DataFrame, graph: PreparedGraph) -> DataFrame:
         .select("run_id", "source", F.col("dst").alias("id"), (F.log(F.col("rank")) + F.log(F.col("w"))).alias("x"))
     )
     keys = ["run_id", "source", "id"]
-    peak = msgs.groupBy(*keys).agg(F.max("x").alias("_peak"))
-    return (
-        msgs.join(peak, keys)
-        .groupBy(*keys)
-        .agg((F.first("_peak") + F.log(F.sum(F.exp(F.col("x") - F.col("_peak"))))).alias("log_mass"))
-    )
+    whole = F.floor("x")
+    parts = msgs.groupBy(*keys, whole.alias("k")).agg(F.sum(F.exp(F.col("x") - whole)).alias("s"))
+    nodes = parts.groupBy(*keys).agg(F.max("k").alias("_peak"), F.sort_array(F.collect_list(F.struct("k", "s"))).alias("_parts"))
+    scaled = F.aggregate("_parts", F.lit(0.0), lambda total, p: total + p["s"] * F.exp((p["k"] - F.col("_peak")).cast("double")))
+    return nodes.select(*keys, (F.col("_peak") + F.log(scaled)).alias("log_mass"))
 
 
 def rank_vectors(ranks: DataFrame, verts: DataFrame, sources: DataFrame) -> DataFrame:

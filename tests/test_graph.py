@@ -154,6 +154,24 @@ def test_a_saved_iteration_is_never_replaced(spark, tmp_path):
     assert sum(ranks_of(pagerank.final_ranks(spark, base, [(1, 2)]), 1, 1).values()) == pytest.approx(1.0)
 
 
+def test_a_half_written_snapshot_is_not_resumed_from(spark, tmp_path, monkeypatch):
+    _, _, g = prepared(spark)
+    batch = spark.createDataFrame([(1, 1, 3), (2, 5, 3)], "run_id bigint, source bigint, last int")
+    base, whole = str(tmp_path / "ranks"), str(tmp_path / "whole")
+    pagerank.personalized_pagerank(batch.withColumn("last", F.lit(1)), g, base)
+    # A made-up failure: half of the files of iteration 2 are there, the marker is not.
+    half = pagerank.load_ranks(spark, base, 1).where("run_id = 1").withColumn("iteration", F.lit(2))
+    half.write.partitionBy("iteration", "run_id").parquet(f"{base}/ranks/attempt=stopped")
+    assert pagerank.saved_runs(spark, base, 2) == set()
+    start = spark.createDataFrame([(1, 1), (2, 1)], "run_id bigint, first int")
+    pagerank.personalized_pagerank(batch, g, base, start=start)
+    pagerank.personalized_pagerank(batch, g, whole)
+    for run, source in ((1, 1), (2, 5)):
+        resumed, straight = (ranks_of(pagerank.final_ranks(spark, b, [(run, 3)]), run, source) for b in (base, whole))
+        assert resumed == pytest.approx(straight)
+    assert pagerank.load_history(spark, base).where("iteration = 2").count() == pagerank.load_history(spark, whole).where("iteration = 2").count()
+
+
 def test_dump_shows_ranks_by_run_and_source_and_all_neighbours(spark):
     recs = graph.records(adjacency(spark, ["1 2 2 9", "2"]))
     ranks = spark.createDataFrame([(2, 1, 1, 0.25), (1, 2, 1, 0.5), (1, 2, 2, 1.0)], "run_id bigint, source bigint, id bigint, rank double")

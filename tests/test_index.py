@@ -88,3 +88,11 @@ def test_blocked_index_concatenates_to_the_posting_lists(spark):
     whole = {r.term: [(p.doc_id, p.tf) for p in r.postings] for r in index.inverted_index(post).collect()}
     assert by_term == whole
     assert len([r for r in blocks if r.term == "t"]) == 4
+
+
+def test_unpacking_in_blocks_restores_every_posting(spark):
+    post = spark.createDataFrame([(t, d * 3 + len(t), d % 5 + 1) for t in ("a", "bb") for d in range(23)] + [("c", 0, 1)], "term string, doc_id bigint, tf bigint")
+    packed = index.packed_index(post)
+    for block in (1, 4, 23, 100):
+        got = index.unpack_index(packed, block)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in post.collect())
