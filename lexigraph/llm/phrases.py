@@ -74,7 +74,10 @@ def _counted(codes: np.ndarray) -> Iterator[pa.RecordBatch]:
     word = a != 0
     a, b, c = a[word], b[word], c[word]
     _, first, n = np.unique(mixed((a * ODD + b) * ODD + c), return_index=True, return_counts=True)
-    yield from _edge_batches(a[first], b[first], c[first], n.astype(np.int64), [None] * len(n))
+    # Edges of one word side by side take much less room in the shuffle.
+    order = np.argsort(a[first], kind="stable")
+    first = first[order]
+    yield from _edge_batches(a[first], b[first], c[first], n[order].astype(np.int64), [None] * len(n))
 
 
 def phrase_edges(docs: DataFrame) -> DataFrame:
