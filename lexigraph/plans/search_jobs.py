@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import index, search
+from lexigraph.operators import index, phrase_search, search
 from lexigraph.plans.common import materialize, numbered, output_parts
 from lexigraph.plans.index_jobs import POSTINGS_SQL, saved_packed_index, term_table_name
 from lexigraph.plans.text_jobs import TOKENS_SQL
@@ -84,6 +84,16 @@ SELECT ev.query_id, ev.doc_id FROM ev JOIN vq ON vq.query_id = ev.query_id
 WHERE ev.i = len(vq.tk) + 1 AND ev.st[1]
 """
 
+PHRASE_SEARCH_SQL = rf"""
+WITH t AS MATERIALIZED (SELECT doc_id, {TOKENS_SQL} AS tk FROM text_lines),
+p AS (SELECT DISTINCT tk FROM t WHERE len(tk) BETWEEN 2 AND 4),
+o AS (SELECT doc_id, i, tk[i:i + k - 1] AS w
+      FROM (SELECT doc_id, tk, unnest(range(1, len(tk))) AS i FROM t), (SELECT unnest([2, 3, 4]) AS k)
+      WHERE i + k - 1 <= len(tk))
+SELECT array_to_string(p.tk, ' ') AS phrase, o.doc_id, count(*) AS n, min(o.i)::INT AS first
+FROM o JOIN p ON o.w = p.tk GROUP BY p.tk, o.doc_id
+"""
+
 # Tweets as the lines to search, each seq once.
 TWEET_ALERTS_SQL = rf"""
 WITH text_lines AS MATERIALIZED (SELECT DISTINCT seq AS doc_id, text FROM ({TWEETS_FROM_TSV_SQL}))
@@ -173,6 +183,15 @@ def search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hits(spark, data_dir, "search_batch").orderBy("query_id", "doc_id")
 
 
+def phrase_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines holding each phrase that makes up a whole short line, from a stored positional index."""
+    out = new_run_dir(spark, "phrase_search") + "/positions"
+    corpus = spread(text_lines(spark, data_dir))
+    index_store.write_bucketed_postings(phrase_search.positions(corpus), out)
+    phrases = materialize(phrase_search.line_phrases(corpus), new_run_dir(spark, "phrase_search") + "/phrases")
+    return phrase_search.phrase_hits(index_store.read_index(spark, out), phrases)
+
+
 def search_packed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits computed from the stored packed index."""
     path = saved_packed_index(spark, data_dir, new_run_dir(spark, "search_packed"))
