@@ -37,14 +37,19 @@ CONTAINERS = set(
 #: Elements that only begin a new block.
 BLOCKS = set("p li dt dd td th h1 h2 h3 h4 h5 h6 pre hr figcaption caption legend summary".split())
 _BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(sorted(CONTAINERS | BLOCKS))})(?=[\s/>])", re.I)
-BOILERPLATE_ELEMENTS = set("nav aside header footer menu dialog".split())
+BOILERPLATE_ELEMENTS = set("nav aside footer menu dialog".split())
 #: Class names and ids of boilerplate, alone or as the first or last part of a longer name.
 BOILERPLATE_NAMES = set(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr"
-    " menu nav navbar navigation breadcrumb breadcrumbs masthead footer comment comments disqus reply"
-    " replies share sharing social related recommended subscribe subscription newsletter signup login search"
-    " pagination pager tags toolbar copyright contentinfo complementary".split()
+    " nav navbar navigation breadcrumb breadcrumbs comment comments disqus reply replies".split()
 )
+#: Names of boilerplate that some pages also give to what holds their main text.
+DOUBTFUL_NAMES = set(
+    "menu masthead footer share sharing social related recommended subscribe subscription newsletter signup login"
+    " search pagination pager tags toolbar copyright contentinfo complementary".split()
+)
+#: An element with a doubtful name holds the main text if it has this share, and this number, of the unlinked words.
+MAIN_SHARE, MAIN_WORDS = 0.5, 30
 #: Names that mostly stand for boilerplate, but also for what some pages wrap around their text.
 AMBIGUOUS_NAMES = set("widget header sidebar notice alert banner form popup modal overlay dialog".split())
 CONTENT_NAMES = set("article articlebody content post entry story main".split())
@@ -63,6 +68,16 @@ class Block(NamedTuple):
     score: float
 
 
+class Element(NamedTuple):
+    """An open container: what it and those around it say, and the innermost doubtful one of them."""
+
+    tag: str
+    number: int
+    context: float
+    doubtful: int
+    in_article: bool
+
+
 def _without_hidden(page: str) -> str:
     """``page`` without what is never shown.
 
@@ -93,23 +108,25 @@ def _without_hidden(page: str) -> str:
     return " ".join([*shown, page[at:]])
 
 
-def _context(tag: str, attributes: str) -> float:
-    """What an element says about the text inside it."""
+def _context(tag: str, attributes: str, in_article: bool) -> tuple[float, bool]:
+    """What an element says about the text inside it, and whether it has a doubtful name."""
     if tag in ("html", "body"):
-        return 0.0
-    if tag in BOILERPLATE_ELEMENTS:
-        return BOILERPLATE_SCORE
-    content, ambiguous = tag in ("article", "main"), tag == "form"
+        return 0.0, False
+    if tag in BOILERPLATE_ELEMENTS or tag == "header" and not in_article:
+        return BOILERPLATE_SCORE, False
+    content, ambiguous, doubtful = tag in ("article", "main"), tag == "form", False
     for found in _NAMES.finditer(attributes) if attributes else ():
         for name in (found[1] or found[2] or found[3] or "").lower().split():
             parts = re.split("[-_]+", name)
             ends = {parts[0], parts[-1]}
             if LAYOUT_PARTS.isdisjoint(parts):
                 if ends & BOILERPLATE_NAMES:
-                    return BOILERPLATE_SCORE
-                ambiguous |= bool(ends & AMBIGUOUS_NAMES)
+                    return BOILERPLATE_SCORE, False
+                doubtful |= bool(ends & DOUBTFUL_NAMES)
+                # The header of an article holds its title.
+                ambiguous |= bool(ends & AMBIGUOUS_NAMES - ({"header"} if in_article else set()))
             content |= bool(ends & CONTENT_NAMES)
-    return _combined(CONTENT_SCORE if content else 0.0, AMBIGUOUS_SCORE if ambiguous else 0.0)
+    return _combined(CONTENT_SCORE if content else 0.0, AMBIGUOUS_SCORE if ambiguous else 0.0), doubtful
 
 
 def _combined(around: float, own: float) -> float:
@@ -119,11 +136,28 @@ def _combined(around: float, own: float) -> float:
     return MIXED_SCORE if around and own and around != own else around or own
 
 
+def _hold_main_text(around: list[int], words: list[int], total: int) -> list[bool]:
+    """Which elements with doubtful names hold the main text, as all such elements around them do.
+
+    ``around`` has the next doubtful element outside each one, and ``words`` the unlinked
+    words that belong to no doubtful element further inside.  Element 0 is the page.
+    """
+    words = list(words)
+    for i in range(len(words) - 1, 0, -1):
+        words[around[i]] += words[i]
+    main = [True]
+    for i in range(1, len(words)):
+        main.append(main[around[i]] and words[i] >= max(MAIN_SHARE * total, MAIN_WORDS))
+    return main
+
+
 def page_blocks(page: str) -> list[Block]:
     """The shown text blocks of a page in order, each with its parent element and score."""
     blocks: list[Block] = []
-    # Open containers: tag, number, and what they and those around them say.
-    open_ = [("", 0, 0.0)]
+    # For each block its innermost element with a doubtful name; for each of these the next one outside and its words.
+    doubts: list[int] = []
+    around, unlinked = [0], [0]
+    open_ = [Element("", 0, 0.0, 0, False)]
     text: list[str] = []
     linked = opened = 0
     in_link = False
@@ -134,8 +168,12 @@ def page_blocks(page: str) -> list[Block]:
         if words:
             joined = " ".join(words)
             length = min(len(words) / 20, 2.0) + (0.5 if joined[-1] in ".!?…:;\"”»" else 0.0)
-            score = open_[-1][2] - 0.5 + length - 5.0 * min(linked / len(joined), 1.0)
-            blocks.append(Block(joined, open_[-1][1], score + own))
+            in_links = min(linked / len(joined), 1.0)
+            inside = open_[-1]
+            blocks.append(Block(joined, inside.number, inside.context + own - 0.5 + length - 5.0 * in_links))
+            doubts.append(inside.doubtful)
+            if BOILERPLATE_SCORE not in (inside.context, own):
+                unlinked[inside.doubtful] += round(len(words) * (1 - in_links))
         text, linked = [], 0
 
     page = _without_hidden(page)
@@ -151,23 +189,37 @@ def page_blocks(page: str) -> list[Block]:
             close(block_context)
             block_context = 0.0
             if tag[1]:
-                depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), 0)
+                depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == name), 0)
                 if depth:
                     del open_[depth:]
             else:
                 opened += 1
-                open_.append((name, opened, _combined(open_[-1][2], _context(name, tag[3]))))
+                outer = open_[-1]
+                context, doubtful = _context(name, tag[3], outer.in_article)
+                if doubtful:
+                    around.append(outer.doubtful)
+                    unlinked.append(0)
+                open_.append(
+                    Element(
+                        name,
+                        opened,
+                        _combined(outer.context, context),
+                        len(around) - 1 if doubtful else outer.doubtful,
+                        outer.in_article or name in ("article", "main"),
+                    )
+                )
         elif name in BLOCKS:
             close(block_context)
-            context = 0.0 if tag[1] else _context(name, tag[3])
-            block_context = min(context, 0.0)
+            context, doubtful = (0.0, False) if tag[1] else _context(name, tag[3], open_[-1].in_article)
+            block_context = BOILERPLATE_SCORE if doubtful else min(context, 0.0)
         elif name == "a":
             in_link = not tag[1]
         elif name in ("br", "img", "input", "wbr"):
             text.append(" " if name == "br" else "")
     text.append(page[at:])
     close(block_context)
-    return blocks
+    main = _hold_main_text(around, unlinked, sum(unlinked))
+    return [b if main[i] else b._replace(score=b.score + BOILERPLATE_SCORE - CONTENT_SCORE) for b, i in zip(blocks, doubts)]
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
