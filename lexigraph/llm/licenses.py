@@ -107,11 +107,13 @@ LICENSES = [
 _GRANT = "permission is hereby granted free of charge"
 _MIT_COPY = f"{_GRANT} to any person obtaining a copy of this software and associated documentation files(?: the software)?"
 _BSD = "redistribution and use in source and binary forms"
+_DISCLAIMER = "this software is provided"
 
 
 def _bsd_until(end: str, without: str = "") -> str:
-    """The BSD wording up to ``end``, short of the next such text and of the words ``without``."""
-    return f"{_BSD}(?:(?! {_BSD} {without and '| ' + without}).){{0,3000}}? {end}"
+    """The BSD wording up to ``end``, short of its disclaimer, the next license text and the words ``without``."""
+    stops = "|".join([_BSD, _DISCLAIMER, _GRANT, "permission to use copy", *filter(None, [without])])
+    return f"{_BSD}(?:(?! (?:{stops}) ).)*? {end}"
 
 
 _FSF = "general public licen[cs]e as published by the free software foundation (?:either )?(?:version )"
@@ -129,10 +131,10 @@ TEXTS = [
     ("postgresql", "hereby granted", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
     ("hpnd", "hereby granted", r"permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose(?: and without fee| is hereby granted without fee)"),
     ("bsd", "redistribution and use", _BSD),
-    ("bsd-2-clause", "redistribution and use", _bsd_until("provided with the distribution this software is provided", "the end user documentation included")),
-    ("bsd-3-clause", "redistribution and use", _bsd_until("(?:neither the names? of|the names? of .{0,200}? may not be used to endorse)", "(?:all advertising materials|provided with the distribution this software is|the end user documentation included)")),
-    ("bsd-4-clause", "redistribution and use", _bsd_until("all advertising materials mentioning features", "provided with the distribution this software is")),
-    ("apache-1.1", "redistribution and use", _bsd_until("the end user documentation included with the redistribution", "provided with the distribution this software is")),
+    ("bsd-2-clause", "redistribution and use", _bsd_until(f"provided with the distribution {_DISCLAIMER}", "the end user documentation included")),
+    ("bsd-3-clause", "redistribution and use", _bsd_until("(?:neither the names? of|may not be used to endorse)", "all advertising materials|the end user documentation included")),
+    ("bsd-4-clause", "redistribution and use", _bsd_until("all advertising materials mentioning features")),
+    ("apache-1.1", "redistribution and use", _bsd_until("the end user documentation included with the redistribution")),
     ("apache-2.0", "unless required", r"unless required by applicable law or agreed to in writing software distributed under the licen[cs]e is distributed on an as is basis"),
     ("zlib", "this software", r"this software is provided as is without any express or implied warranty in no event will the authors? be held liable"),
     ("unlicense", "unencumbered", r"unencumbered software released into the public domain"),
