@@ -177,13 +177,15 @@ def hashed_repeats(segments: DataFrame) -> DataFrame:
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """(doc, start, stop): byte ranges that repeated strings cover; they may overlap."""
     everything = saved(segment_table(texts), "segments")
-    anchors = everything.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Saved, so that Spark can split the other side of the join where one anchor has most segments.
+    anchors = saved(everything.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     segments = saved(everything.join(anchors, "anchor"), "shared-anchors")
     one = F.min(F.struct("doc", "start", "size")).alias("one")
     distinct = saved(segments.groupBy("anchor", "segment").agg(F.count("*").alias("copies"), one), "distinct-segments")
     copies = distinct.where("copies > 1").select("anchor", "segment")
     copied = segments.join(copies, ["anchor", "segment"]).select("doc", "start", (F.col("start") + F.col("size")).alias("stop"))
-    mixed = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 and least = 1")
+    kinds = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"))
+    mixed = saved(kinds.where("kinds > 1 and least = 1"), "mixed-anchors")
     wanted = distinct.join(mixed, "anchor").select("anchor", "kinds", "copies", "one.*")
     per_doc = saved(
         wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "kinds", "copies", "start", "size")).alias("parts")), "wanted-segments"

@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     joined = marks.join(groups, marks["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
-    least = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Saved, so that Spark can split the other side of the join where one component has most fingerprints.
+    least = checkpointed(joined.groupBy("component").agg(F.min("first").alias("component_id")))
     labels = joined.join(least, "component").select("fingerprint", "component_id")
     return hashed.join(labels, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
