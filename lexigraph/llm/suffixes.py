@@ -106,6 +106,40 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return _induce(text, smaller, leftmost[np.argsort(names, kind="stable")])
 
 
+def permuted_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """Common prefix of each suffix with the one before it in ``order``, by position in ``text``.
+
+    Lengths are exact below ``depth`` and at least ``depth`` otherwise; suffixes without
+    one before them have 0.  Where a suffix and the one before it both move on by one byte,
+    their common prefix is one shorter, so bytes are only compared where such a run begins,
+    and again after every ``depth`` positions of it.
+    """
+    n = len(text)
+    before = np.full(n, -1, np.int64)
+    before[order[1:]] = order[:-1]
+    moved = np.append(False, (before[:-1] >= 0) & (before[1:] == before[:-1] + 1))
+    moved[1:] &= text[:-1] == text[before[:-1]]
+    place = np.arange(n)
+    run = np.maximum.accumulate(np.where(moved, 0, place))
+    heads = np.flatnonzero((before >= 0) & ((place - run) % depth == 0))
+    other = before[heads]
+    padded = np.append(text, np.zeros(2 * depth + 16, np.uint8))
+    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    equal = np.zeros(len(heads), np.int64)
+    at = np.arange(len(heads))
+    for offset in range(0, 2 * depth, 8):
+        differ = words[heads[at] + offset] ^ words[other[at] + offset]
+        # The lowest set bit lies in the first byte that differs.
+        low = np.frexp((differ & (~differ + np.uint64(1))).astype(np.float64))[1] - 1
+        equal[at] += np.where(differ == 0, 8, low // 8)
+        at = at[differ == 0]
+    equal = np.minimum(equal, n - np.maximum(heads, other))
+    common = np.zeros(n, np.int64)
+    common[heads] = equal
+    last = np.maximum.accumulate(np.where((place - run) % depth == 0, place, 0))
+    return np.where(before >= 0, common[last] - (place - last), 0)
+
+
 def repeated_windows(text: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
     """Which positions of ``text`` start a string of ``length`` bytes that starts at another valid one too.
 
@@ -113,12 +147,7 @@ def repeated_windows(text: np.ndarray, valid: np.ndarray, length: int) -> np.nda
     """
     order = suffix_array(text, length)
     order = order[valid[order]]
-    padded = np.append(text, np.zeros(8, np.uint8))
-    words = np.ndarray(len(text) + 1, "<u8", padded, strides=(1,))
-    # Common prefix of each suffix with the one before it in order, as far as it matters.
-    same = np.arange(1, len(order))
-    for offset in [*range(0, length - 7, 8), length - 8]:
-        same = same[words[order[same - 1] + offset] == words[order[same] + offset]]
+    same = np.flatnonzero(permuted_prefixes(text, order, length)[order] >= length)
     repeated = np.zeros(len(text), bool)
     repeated[order[same]] = True
     repeated[order[same - 1]] = True
