@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import counting
+from lexigraph.operators import counting, next_word
 from lexigraph.plans.common import output_parts
 from lexigraph.session import new_run_dir
 from lexigraph.sources import named_tables, offsets, text_files
@@ -52,6 +52,14 @@ SELECT (row_number() OVER (ORDER BY n DESC, term))::INT AS rank, term, n
 FROM c ORDER BY n DESC, term LIMIT 10
 """
 
+BIGRAM_MODEL_SQL = rf"""
+WITH g AS (SELECT split_part(term, ' ', 1) AS x, split_part(term, ' ', 2) AS y, n FROM ({BIGRAM_COUNT_SQL})),
+c AS (SELECT x, sum(n)::DOUBLE AS c, count(*)::DOUBLE AS f FROM g GROUP BY x),
+b AS (SELECT y, count(*)::DOUBLE AS b FROM g GROUP BY y)
+SELECT g.x, g.y, n, (n - 0.75::DOUBLE) / c + 0.75::DOUBLE * f / c * b / (SELECT count(*) FROM g) AS p
+FROM g JOIN c ON c.x = g.x JOIN b ON b.y = g.y
+"""
+
 VOCABULARY_SUMMARY_SQL = rf"""
 WITH a AS ({WORD_COUNT_SQL}), b AS ({WORD_COUNT_ALPHA_SQL})
 SELECT 'all' AS variant, count(*)::BIGINT AS unique_terms, coalesce(sum(n), 0)::BIGINT AS total,
@@ -121,6 +129,11 @@ def bigram_top_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.top_counts(counting.bigram_count(spread(text_lines(spark, data_dir))), 10)
 
 
+def bigram_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each token is to follow another, smoothed for pairs that no line holds."""
+    return next_word.next_word_model(counting.bigram_count(spread(text_lines(spark, data_dir))))
+
+
 def vocabulary_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary size, token total and once-seen terms, for all and for alphabetic tokens."""
     corpus = spread(text_lines(spark, data_dir))

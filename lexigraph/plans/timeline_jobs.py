@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from lexigraph.operators import retweets, timeline
+from lexigraph.operators import bursts, retweets, timeline
 from lexigraph.plans.common import materialize
 from lexigraph.session import new_run_dir
 from lexigraph.sources import text_files
@@ -152,6 +152,11 @@ def hourly_top_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.hourly_top_terms(timeline.parse_tweets(_log(spark, data_dir), dedupe=False), 5)
 
 
+def term_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of hours in which a term was used far more than usual."""
+    return bursts.term_bursts(timeline.parse_tweets(_log(spark, data_dir), dedupe=False))
+
+
 def retweet_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of users over who retweets whom, with how often each is retweeted."""
     return retweets.influence(retweets.retweet_links(timeline.parse_tweets(_log(spark, data_dir))))
