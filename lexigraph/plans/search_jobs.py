@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import index, phrase_search, search
+from lexigraph.operators import index, passages, phrase_search, search
 from lexigraph.plans.common import materialize, numbered, output_parts
 from lexigraph.plans.index_jobs import POSTINGS_SQL, saved_packed_index, term_table_name
 from lexigraph.plans.text_jobs import TOKENS_SQL
@@ -248,6 +248,12 @@ def search_snippets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.snippets(_hits(spark, data_dir, "search_snippets"), text_lines(spark, data_dir))
 
 
+def search_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits with the shortest passage that answers the query by itself."""
+    hits = _hits(spark, data_dir, "search_passages")
+    return passages.hit_passages(hits, text_lines(spark, data_dir), bool_queries(spark, data_dir))
+
+
 def search_hit_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct hits per query: 0 when a valid query matches nothing, NULL when invalid."""
     queries = bool_queries(spark, data_dir)
