@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexigraph.session import materialize
+
 
 def output_parts(spark: SparkSession) -> int:
     """Number of part files for a saved output: the session's shuffle parallelism."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (a folder of this run) and read it back.
-
-    A written table cuts the lineage and survives the loss of any executor, so a
-    result used by several later steps is computed once.
-    """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def numbered(df: DataFrame, order: list[str], path: str) -> DataFrame:
     """``df`` with a column line_no, from 1 without gaps in the order of the columns ``order``.
 

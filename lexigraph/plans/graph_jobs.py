@@ -14,9 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import graph, pagerank
-from lexigraph.plans.common import materialize
-from lexigraph.session import new_run_dir
+from lexigraph.operators import graph, pagerank, regions, suggestions
+from lexigraph.session import materialize, new_run_dir
 from lexigraph.sources import text_files
 from lexigraph.sources.tables import adjacency_lines, ppr_runs
 
@@ -164,6 +163,34 @@ LOG_MASS_SUM_SQL = _ppr_ctes(ORACLE_ITERATIONS) + "\nUNION ALL\n".join(
     for i in range(1, ORACLE_ITERATIONS + 1)
 )
 
+LINK_SUGGESTIONS_SQL = rf"""
+WITH v AS MATERIALIZED ({GRAPH_VERTICES_SQL}),
+e AS MATERIALIZED (SELECT l.src, l.dst, count(*) / any_value(v.out_degree) AS chance
+                   FROM ({GRAPH_FROM_ADJACENCY_SQL}) l JOIN v ON v.id = l.src GROUP BY l.src, l.dst),
+s AS (SELECT a.src AS id, b.dst AS suggested, sum(a.chance * b.chance) AS score
+      FROM e a JOIN e b ON b.src = a.dst WHERE b.dst IN (SELECT id FROM v) AND b.dst <> a.src GROUP BY a.src, b.dst)
+SELECT id, position, suggested, score FROM (
+  SELECT *, (row_number() OVER (PARTITION BY id ORDER BY round(score, 12) DESC, suggested DESC))::INT AS position
+  FROM s ANTI JOIN e ON e.src = s.id AND e.dst = s.suggested
+) WHERE position <= 10
+"""
+
+GRAPH_REGIONS_SQL = rf"""
+WITH RECURSIVE v AS MATERIALIZED ({GRAPH_VERTICES_SQL}),
+e AS MATERIALIZED (SELECT DISTINCT src, dst FROM ({GRAPH_FROM_ADJACENCY_SQL}) WHERE src <> dst AND dst IN (SELECT id FROM v)),
+r(a, b) AS (SELECT id, id FROM v UNION SELECT r.a, e.dst FROM r JOIN e ON e.src = r.b),
+c AS MATERIALIZED (SELECT x.a AS id, min(x.b) AS component FROM r x JOIN r y ON y.a = x.b AND y.b = x.a GROUP BY x.a),
+core AS MATERIALIZED (SELECT component AS id FROM c GROUP BY component ORDER BY count(*) DESC, component LIMIT 1),
+near(id) AS (SELECT id FROM core
+             UNION SELECT CASE WHEN e.src = near.id THEN e.dst ELSE e.src END FROM near JOIN e ON near.id IN (e.src, e.dst))
+SELECT c.id, c.component,
+       CASE WHEN c.component IN (SELECT id FROM core) THEN 'core'
+            WHEN c.id IN (SELECT a FROM r WHERE b IN (SELECT id FROM core)) THEN 'in'
+            WHEN c.id IN (SELECT b FROM r WHERE a IN (SELECT id FROM core)) THEN 'out'
+            WHEN c.id IN (SELECT id FROM near) THEN 'tendril' ELSE 'apart' END AS region
+FROM c
+"""
+
 
 # ---------------------------------------------------------------------------
 # jobs
@@ -223,6 +250,19 @@ def graph_partition_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/parts")
 
 
+def link_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nodes each node is most likely to reach in two random steps and doesn't link to yet."""
+    run = new_run_dir(spark, "link_suggestions")
+    return suggestions.link_suggestions(saved_records(spark, data_dir, run), f"{run}/steps")
+
+
+def graph_regions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's strongly connected component, and where it lies around the largest one."""
+    run = new_run_dir(spark, "graph_regions")
+    recs = saved_records(spark, data_dir, run)
+    return regions.graph_regions(graph.vertices(recs), graph.edges(recs), f"{run}/regions")
+
+
 @dataclass
 class PageRankSetup:
     run_dir: str

@@ -13,9 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lexigraph.operators import index
-from lexigraph.plans.common import materialize, output_parts
+from lexigraph.plans.common import output_parts
 from lexigraph.plans.text_jobs import TOKENS_SQL
-from lexigraph.session import new_run_dir
+from lexigraph.session import materialize, new_run_dir
 from lexigraph.sources import index_store
 from lexigraph.sources.tables import spread, text_lines
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import index, passages, phrase_search, search
-from lexigraph.plans.common import materialize, numbered, output_parts
+from lexigraph.operators import association, index, passages, phrase_search, search, spelling
+from lexigraph.plans.common import numbered, output_parts
 from lexigraph.plans.index_jobs import POSTINGS_SQL, saved_packed_index, term_table_name
 from lexigraph.plans.text_jobs import TOKENS_SQL
 from lexigraph.plans.timeline_jobs import TWEETS_FROM_TSV_SQL
-from lexigraph.session import new_run_dir
+from lexigraph.session import materialize, new_run_dir
 from lexigraph.sources import index_store, text_files
 from lexigraph.sources.tables import bool_queries, spread, text_lines
 
@@ -254,6 +254,13 @@ def search_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.hit_passages(hits, text_lines(spark, data_dir), bool_queries(spark, data_dir))
 
 
+def query_repairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three closest terms of the collection for each query term that no line holds."""
+    vocabulary = association.doc_freq(spread(text_lines(spark, data_dir)))
+    vocabulary = materialize(vocabulary, new_run_dir(spark, "query_repairs") + "/vocabulary")
+    return spelling.closest_terms(vocabulary, spelling.unknown_terms(vocabulary, bool_queries(spark, data_dir)))
+
+
 def search_hit_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct hits per query: 0 when a valid query matches nothing, NULL when invalid."""
     queries = bool_queries(spark, data_dir)

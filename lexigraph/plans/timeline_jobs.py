@@ -10,8 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lexigraph.operators import bursts, retweets, timeline
-from lexigraph.plans.common import materialize
-from lexigraph.session import new_run_dir
+from lexigraph.session import materialize, new_run_dir
 from lexigraph.sources import text_files
 from lexigraph.sources.tables import spread, tweet_log
 
