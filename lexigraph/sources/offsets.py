@@ -1,9 +1,11 @@
-"""One-file text collections read back keyed by 64-bit byte offset.
+"""Text collections read back keyed by 64-bit byte offset, from one file or from many parts.
 
-The Parquet and text readers expose no per-line byte position, so reading uses
-Hadoop's ``TextInputFormat``, whose record key is the byte offset of each line in
-its file.  The file is still split across tasks; only writing a single file is
-one task, because a single file is what the format asks for.
+A large collection is written as sorted parts, in parallel.  Its offsets are those of the
+parts joined end to end, summed up from the lengths of the lines when they are read.
+
+The one-file form is an export for tools that ask for a single file, which one task has to
+write.  It is read with Hadoop's ``TextInputFormat``, whose record key is the byte offset of
+each line in its file; that file is still split across tasks.
 """
 
 from __future__ import annotations
@@ -45,6 +47,41 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rdd, OFFSET_SCHEMA)
 
 
+def write_text_parts(corpus: DataFrame, path: str, parts: int, order: str = "doc_id") -> None:
+    """Write every line's text (NULL as empty) followed by a newline into ``parts`` sorted parts.
+
+    Each part holds the next range of ``order``, in a folder ``part=N`` below ``path``.  Texts
+    must not contain newlines.
+    """
+    lines = corpus.select(order, F.coalesce("text", F.lit("")).alias("value"))
+    ranged = lines.repartitionByRange(parts, order).withColumn("part", F.spark_partition_id())
+    ranged = ranged.sortWithinPartitions("part", order).select("value", "part")
+    ranged.write.partitionBy("part").option("lineSep", "\n").text(path)
+
+
+def read_text_parts(spark: SparkSession, path: str) -> DataFrame:
+    """(offset, text) of :func:`write_text_parts` output, as if its parts were one file.
+
+    The lines of a file block are summed in one task, and blocks have a fixed size.  Only the
+    lengths of whole blocks, one row each, are summed over the collection.
+    """
+    block = ["part", "file", "start"]
+    lines = spark.read.schema("value string, part int").option("lineSep", "\n").text(path).select(
+        "part",
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("text"),
+        (F.octet_length("value") + 1).cast("bigint").alias("bytes"),
+    )
+    earlier = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*block).agg(F.sum("bytes").alias("total"))
+    blocks = blocks.select(*block, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    above = Window.partitionBy(*block).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    within = lines.withColumn("within", F.coalesce(F.sum("bytes").over(above), F.lit(0)))
+    return within.join(blocks, block).select((F.col("before") + F.col("within")).alias("offset"), "text")
+
+
 def expected_offsets(corpus: DataFrame, order: str = "doc_id") -> DataFrame:
     """Byte offset each line will have in a one-file write ordered by ``order``.
 
