@@ -69,6 +69,17 @@ def test_and_or_helpers_and_counts(spark, corpus):
     assert counts == {0: (True, 2), 1: (True, 1), 2: (False, None)}
 
 
+def test_no_row_per_query_and_term_is_shuffled(spark):
+    lines = [(i, f"a b{i % 3} c{i % 5}") for i in range(5000)]
+    corpus = spark.createDataFrame(lines, "doc_id bigint, text string")
+    items = ["a b1 AND", "b0 c2 OR a AND", "c1 c2 AND"]
+    found = search.search(index.postings(corpus), queries(spark, items))
+    assert hits(found) == {i: want for i, q in enumerate(items) if (want := brute_force(lines, q))}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(block" in plan
+    assert "Exchange hashpartitioning(query_id" not in plan
+
+
 def test_snippets(spark):
     corpus = spark.createDataFrame([(1, "x" * 80 + " tail"), (2, "short x")], "doc_id bigint, text string")
     got = {r.doc_id: r.snippet for r in search.snippets(spark.createDataFrame([(0, 1), (0, 2)], "query_id bigint, doc_id bigint"), corpus).collect()}
