@@ -69,3 +69,15 @@ def test_alerts_equal_one_evaluation_of_the_whole_log(spark, tmp_path):
     want = [(1, 0), (1, 4), (1, 7), (2, 0), (2, 4), (2, 7), (4, 3), (4, 6), (5, 6)]
     assert rows(alerts.read_alerts(spark, store)) == want
     assert rows(alerts.tweet_matches(spark.createDataFrame(log, schema), queries)) == want
+
+
+def test_new_matches_leave_out_reported_ones_without_a_shuffle_of_matches(spark):
+    at = dt.datetime(2011, 2, 1)
+    # Made-up tweets.
+    log = [(i, at, f"{i}\tu\tSun Jan 23 00:00:01 +0000 2011\trose {'red' if i % 2 else 'white'}") for i in range(5000)]
+    log = spark.createDataFrame(log, "seq bigint, received_at timestamp, raw string")
+    queries = spark.createDataFrame([(1, "rose red AND"), (2, "white")], "query_id bigint, query string")
+    reported = spark.createDataFrame([(1, i) for i in range(1, 4000, 2)], alerts.MATCH_SCHEMA)
+    new = alerts.new_matches(log, queries, reported)
+    assert rows(new) == [(1, i) for i in range(4001, 5000, 2)] + [(2, i) for i in range(0, 5000, 2)]
+    assert "Exchange hashpartitioning(query_id" not in new._jdf.queryExecution().executedPlan().toString()
