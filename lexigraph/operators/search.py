@@ -124,8 +124,8 @@ def evaluate_postfix(toks: Column, lists: Column, doc_type: str = "bigint") -> C
     return F.element_at(F.aggregate(toks, F.array().cast(f"array<array<{doc_type}>>"), step), 1)
 
 
-def _evaluated(post: DataFrame, asked: DataFrame, blocks: int) -> DataFrame:
-    """(block, query_id, doc_id): lines for which the well-formed postfix list ``tokens`` of a query is true."""
+def _true_lists(post: DataFrame, asked: DataFrame, blocks: int) -> DataFrame:
+    """(block, query_id, docs): the distinct lines of a block for which the postfix list ``tokens`` of a query is true."""
     # Queries with the same tokens are evaluated once.
     terms = asked.select("tokens").distinct().select("tokens", F.explode(F.array_distinct("tokens")).alias("term"))
     terms = terms.where(~is_operator(F.col("term")))
@@ -136,7 +136,12 @@ def _evaluated(post: DataFrame, asked: DataFrame, blocks: int) -> DataFrame:
     )
     doc_type = post.schema["doc_id"].dataType.simpleString()
     true = per_query.select("block", "tokens", evaluate_postfix(F.col("tokens"), F.col("lists"), doc_type).alias("docs"))
-    return true.join(bounded_broadcast(asked), "tokens").select("block", "query_id", F.explode("docs").alias("doc_id"))
+    return true.join(bounded_broadcast(asked), "tokens").select("block", "query_id", "docs")
+
+
+def _evaluated(post: DataFrame, asked: DataFrame, blocks: int) -> DataFrame:
+    """(block, query_id, doc_id): the lines of :func:`_true_lists`, one row each."""
+    return _true_lists(post, asked, blocks).select("block", "query_id", F.explode("docs").alias("doc_id"))
 
 
 def _joined_terms(queries: DataFrame, operator: str) -> DataFrame:
@@ -160,9 +165,14 @@ def valid_queries(queries: DataFrame) -> DataFrame:
     return queries.where(_depth_check(tokens("query")))
 
 
+def _asked(queries: DataFrame) -> DataFrame:
+    """(query_id, tokens) of the valid queries."""
+    return query_tokens(valid_queries(queries)).select("query_id", "tokens")
+
+
 def block_hits(post: DataFrame, queries: DataFrame, blocks: int) -> DataFrame:
     """(block, query_id, doc_id): hits of every valid query of the batch, left in the blocks of their lines."""
-    return _evaluated(post, query_tokens(valid_queries(queries)).select("query_id", "tokens"), blocks)
+    return _evaluated(post, _asked(queries), blocks)
 
 
 def search(post: DataFrame, queries: DataFrame) -> DataFrame:
@@ -205,12 +215,8 @@ def ranked_hits(post: DataFrame, queries: DataFrame, corpus: DataFrame, k: int =
     )
 
 
-def hit_counts(queries: DataFrame, hits: DataFrame) -> DataFrame:
-    """(query_id, valid, hits): distinct hits per query, 0 if none, NULL when invalid.
-
-    Hits that are still in blocks are counted there.
-    """
-    counts = hits.distinct().groupBy("query_id").agg(F.count("doc_id").alias("_h"))
+def _with_counts(queries: DataFrame, counts: DataFrame) -> DataFrame:
+    """(query_id, valid, hits) for every query, from the counts ``_h`` of those with hits."""
     return (
         validate_queries(queries)
         .join(counts, "query_id", "left")
@@ -222,6 +228,22 @@ def hit_counts(queries: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
+def hit_counts(queries: DataFrame, hits: DataFrame) -> DataFrame:
+    """(query_id, valid, hits): distinct hits per query, 0 if none, NULL when invalid.
+
+    Hits that are still in blocks are counted there.
+    """
+    return _with_counts(queries, hits.distinct().groupBy("query_id").agg(F.count("doc_id").alias("_h")))
+
+
+def count_hits(post: DataFrame, queries: DataFrame, blocks: int) -> DataFrame:
+    """The :func:`hit_counts` of a search, from the lengths of its lists, without a row per hit."""
+    lists = _true_lists(post, _asked(queries), blocks).groupBy("block", "query_id").agg(F.collect_list("docs").alias("l"))
+    # Only a query_id that comes more than once has several lists in a block.
+    size = F.when(F.size("l") == 1, F.size(F.get("l", 0))).otherwise(F.size(F.array_distinct(F.flatten("l"))))
+    return _with_counts(queries, lists.groupBy("query_id").agg(F.sum(size).alias("_h")))
+
+
 def fetch_documents(hits: DataFrame, corpus: DataFrame) -> DataFrame:
     """(query_id, doc_id, text): each hit with its line's text exactly as stored.
 

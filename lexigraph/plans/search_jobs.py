@@ -265,5 +265,5 @@ def query_repairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_hit_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct hits per query: 0 when a valid query matches nothing, NULL when invalid."""
-    hits = _hits(spark, data_dir, new_run_dir(spark, "search_hit_counts"))
-    return search.hit_counts(bool_queries(spark, data_dir), hits)
+    post = stored_postings(spark, data_dir, new_run_dir(spark, "search_hit_counts"))
+    return search.count_hits(post, bool_queries(spark, data_dir), search.block_count(text_lines(spark, data_dir)))

@@ -80,6 +80,19 @@ def test_no_row_per_query_and_term_is_shuffled(spark):
     assert "Exchange hashpartitioning(query_id" not in plan
 
 
+def test_hits_are_counted_without_a_row_for_each(spark):
+    lines = [(i, f"a b{i % 3} c{i % 5}") for i in range(5000)]
+    post = index.postings(spark.createDataFrame(lines, "doc_id bigint, text string"))
+    # The id 1 comes twice, with hits in common.
+    asked = [(0, "a b1 AND"), (1, "b0 c2 OR"), (1, "c2"), (2, "none"), (3, "a AND"), (4, "a b1 AND")]
+    asked = spark.createDataFrame(asked, "query_id bigint, query string")
+    counted = search.count_hits(post, asked, 3)
+    want = search.hit_counts(asked, search.search(post, asked))
+    assert sorted(map(tuple, counted.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert (0, True, 1667) in map(tuple, want.collect())
+    assert "explode(docs" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_snippets(spark):
     corpus = spark.createDataFrame([(1, "x" * 80 + " tail"), (2, "short x")], "doc_id bigint, text string")
     got = {r.doc_id: r.snippet for r in search.snippets(spark.createDataFrame([(0, 1), (0, 2)], "query_id bigint, doc_id bigint"), corpus).collect()}
