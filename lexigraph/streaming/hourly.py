@@ -8,7 +8,8 @@ arrival order.  Records are parsed as in the batch job (four fields, a valid tim
   year field is ignored, so a fixed reference year orders the hours);
 * the watermark trails the largest event hour seen by ``LATENESS``: a record up
   to that far behind still counts, and state older than that is dropped;
-* a seq delivered again is dropped by streaming de-duplication on (seq, hour);
+* a seq delivered again is dropped by streaming de-duplication on (seq, hour).  The seqs
+  of a large backlog are kept by RocksDB on disk, so no task holds its share of them in memory;
 * counts are kept per hour in the state store.  In append mode an hour is emitted
   once, when the watermark passes it and no record can join it any more: every
   micro-batch hands the hours it closed to ``foreachBatch``, which writes them
@@ -35,6 +36,8 @@ from lexigraph.operators.timeline import in_range, mentions
 # Records count up to 48 hours late.  The watermark runs on whole hours, and rows at the
 # watermark are dropped, so it stays one hour further back.
 LATENESS = "49 hours"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Year used to place month/day/hour on a time line; the time field's year is ignored.
 REFERENCE_YEAR = 2000
 
@@ -127,13 +130,14 @@ def run_hourly_stream(
     run stopped.
     """
     counts = hourly_stream_counts(tweet_stream(spark, source, files_per_trigger), keywords)
-    query = (
-        counts.writeStream.outputMode("append")
-        .foreachBatch(_store_writer(store))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = counts.writeStream.outputMode("append").foreachBatch(_store_writer(store))
+    before = spark.conf.get(_STATE_PROVIDER)
+    # A query takes this setting over when it starts; a resumed one keeps that of its checkpoint.
+    spark.conf.set(_STATE_PROVIDER, _ROCKS_DB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_STATE_PROVIDER, before)
     query.awaitTermination()
     return query
 

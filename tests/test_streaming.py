@@ -53,3 +53,14 @@ def test_stream_equals_batch_across_a_restart(spark, tmp_path):
     batch = spark.createDataFrame([r for r in first + second if r[0] != 101], schema)
     want = {r.hour_label: r.n for r in timeline.hourly_counts(timeline.parse_tweets(batch)).collect()}
     assert got == want
+
+
+def test_seqs_of_a_backlog_are_kept_on_disk(spark, tmp_path):
+    landing, checkpoint, store = tmp_path / "in", str(tmp_path / "ck"), str(tmp_path / "store")
+    rows = records(0, [(27, 1, "x"), (27, 2, "y")])
+    spark.createDataFrame(rows, "seq bigint, received_at timestamp, raw string").write.parquet(str(landing / "c0"))
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = hourly.run_hourly_stream(spark, f"{landing}/*", checkpoint, store)
+    metrics = [op.customMetrics for op in query.lastProgress.stateOperators]
+    assert metrics and all(any(name.startswith("rocksdb") for name in m) for m in metrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
