@@ -113,3 +113,13 @@ def test_query_side_is_broadcast_only_within_its_bound(spark):
 
     assert hinted(search.bounded_broadcast(terms, max_rows=2))
     assert not hinted(search.bounded_broadcast(terms, max_rows=1))
+
+
+def test_hits_are_put_in_order_as_lists(spark):
+    lines = spark.createDataFrame([(i, f"red w{i % 3}") for i in range(30)], "doc_id bigint, text string")
+    queries = spark.createDataFrame([(2, "w1 w2 OR"), (1, "red"), (3, "AND")], "query_id bigint, query string")
+    hits = search.sorted_hits(index.postings(lines).localCheckpoint(), queries, 4)
+    want = [(1, i) for i in range(30)] + [(2, i) for i in range(30) if i % 3]
+    assert [tuple(r) for r in hits.collect()] == want
+    assert "Exchange rangepartitioning(query_id" in (plan := hits._jdf.queryExecution().executedPlan().toString())
+    assert plan.index("Generate explode(docs") < plan.index("Exchange rangepartitioning(query_id")
